@@ -8,7 +8,7 @@ joined back to score rows.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import (HashingTF, IDF, NGram, RegexTokenizer, SQLTransformer, StringIndexer,
                                 VectorAssembler)
 from pyspark.sql import DataFrame, functions as F
@@ -34,13 +34,17 @@ def labelled_prompts(catalog: DataFrame) -> DataFrame:
 
 
 # Hashed feature sizes: word unigrams, word bigrams, character trigrams. The
-# model holds 8 classes x their sum coefficients, and every task of a
-# gradient pass holds one such array, so they are kept small.
+# model holds 8 classes x their sum of weights, and each training task holds
+# one such array, so they are kept small.
 FEATURE_SIZES = {"_words": 1 << 14, "_bigrams": 1 << 14, "_trigrams": 1 << 15}
 
 
-def category_pipeline(reg: float = 0.01, iterations: int = 100) -> Pipeline:
-    """Word unigrams and bigrams plus character 3-grams, TF-IDF, multinomial logistic regression."""
+def category_pipeline(smoothing: float = 1.0) -> Pipeline:
+    """Word unigrams and bigrams plus character 3-grams, TF-IDF, multinomial Naive Bayes.
+
+    Naive Bayes trains in one aggregation pass over the labelled rows, where
+    an iterative classifier would run one distributed job per iteration.
+    """
     lower = SQLTransformer(statement="SELECT *, lower(coalesce(query_text, '')) AS _text FROM __THIS__")
     words = RegexTokenizer(inputCol="_text", outputCol="_words", pattern=r"[^\p{L}\p{N}_]+", minTokenLength=1)
     bigrams = NGram(n=2, inputCol="_words", outputCol="_bigrams")
@@ -51,9 +55,8 @@ def category_pipeline(reg: float = 0.01, iterations: int = 100) -> Pipeline:
     assemble = VectorAssembler(inputCols=[f"{c}_idf" for c in ("_words", "_bigrams", "_trigrams")],
                                outputCol="features")
     index = StringIndexer(inputCol="label", outputCol="label_index", stringOrderType="alphabetAsc")
-    lr = LogisticRegression(featuresCol="features", labelCol="label_index", maxIter=iterations, regParam=reg,
-                            elasticNetParam=0.0, family="multinomial")
-    return Pipeline(stages=[lower, words, bigrams, chars, trigrams, *tf, *idf, assemble, index, lr])
+    bayes = NaiveBayes(featuresCol="features", labelCol="label_index", smoothing=smoothing, modelType="multinomial")
+    return Pipeline(stages=[lower, words, bigrams, chars, trigrams, *tf, *idf, assemble, index, bayes])
 
 
 def fit_category_classifier(catalog: DataFrame) -> PipelineModel:
