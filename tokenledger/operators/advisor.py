@@ -212,7 +212,9 @@ def swap_target_closure(cat_stats: DataFrame, best: DataFrame) -> DataFrame:
                             F.lit(0).alias("hops"))
     finished = []
     while True:
-        step = frontier.join(edges, ["category", "model"], "left").checkpoint()
+        joined = frontier.join(edges, (frontier["category"] == edges["category"])
+                               & frontier["model"].eqNullSafe(edges["model"]), "left")
+        step = joined.select(frontier["category"], "start_model", frontier["model"], "hops", "_next").checkpoint()
         finished.append(step.filter(F.col("_next").isNull()).drop("_next"))
         frontier = step.filter(F.col("_next").isNotNull()).select(
             "category", "start_model", F.col("_next").alias("model"), (F.col("hops") + 1).alias("hops"))
@@ -221,15 +223,15 @@ def swap_target_closure(cat_stats: DataFrame, best: DataFrame) -> DataFrame:
     done = finished[0]
     for part in finished[1:]:
         done = done.unionByName(part)
-    start_cost = costs.select("category", F.col("model").alias("start_model"),
-                              F.col("cost_mean").alias("start_cost_mean"))
-    final_cost = costs.select("category", F.col("model").alias("final_model"),
-                              F.col("cost_mean").alias("final_cost_mean"))
-    return (done.withColumnRenamed("model", "final_model")
-            .join(start_cost, ["category", "start_model"], "left")
-            .join(final_cost, ["category", "final_model"], "left")
-            .select("category", "start_model", "final_model", F.col("hops").cast("int"),
-                    "start_cost_mean", "final_cost_mean"))
+    done = done.withColumnRenamed("model", "final_model")
+    start = costs.select(F.col("category").alias("_c1"), F.col("model").alias("_m1"),
+                         F.col("cost_mean").alias("start_cost_mean"))
+    final = costs.select(F.col("category").alias("_c2"), F.col("model").alias("_m2"),
+                         F.col("cost_mean").alias("final_cost_mean"))
+    out = (done.join(start, (done["category"] == start["_c1"]) & done["start_model"].eqNullSafe(start["_m1"]), "left")
+           .join(final, (done["category"] == final["_c2"]) & done["final_model"].eqNullSafe(final["_m2"]), "left"))
+    return out.select("category", "start_model", "final_model", F.col("hops").cast("int"),
+                      "start_cost_mean", "final_cost_mean")
 
 
 def user_savings_potential(raw: DataFrame, catalog: DataFrame, best: DataFrame) -> DataFrame:
