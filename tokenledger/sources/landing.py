@@ -23,46 +23,54 @@ def _kind_matches(kind: str, type_name: Column) -> Column:
     return type_name == "STRING"
 
 
-def _field(name: str) -> Column:
-    return F.expr(f"variant_get(_record, '$.data.{name}')")
-
-
-def _field_type(name: str) -> Column:
-    return F.expr(f"schema_of_variant(variant_get(_record, '$.data.{name}'))")
-
-
 def _typed_value(name: str, dtype) -> Column:
     return F.expr(f"try_variant_get(_record, '$.data.{name}', '{dtype.simpleString()}')")
 
 
 def with_record(lines: DataFrame, payload: str = "payload") -> DataFrame:
-    """Add ``_record`` (the parsed payload, NULL when not JSON) and ``reason``.
+    """Add ``_record`` (the parsed payload, NULL when not JSON), the JSON type of each field, and ``reason``.
 
     ``reason`` is the first failed check, in order: empty, not_json, no_data,
     missing_field, wrong_type; NULL for a valid record.
     """
     text = F.col(payload)
-    df = lines.withColumn("_record", F.expr(f"try_parse_json({payload})"))
-    top_type = F.expr("schema_of_variant(_record)")
-    data_type = F.expr("schema_of_variant(variant_get(_record, '$.data'))")
-    required = [(n, d, k) for n, d, k, req in schemas.RECORD_FIELDS if req]
+    parsed = f"try_parse_json({payload})"
+    # One projection parses the payload and reads every field's JSON type;
+    # Spark evaluates the repeated parse once per row there. The projection
+    # also holds a nondeterministic column: filters written with ``_where``
+    # reference it, so they are neither pushed below the parse (where each
+    # check would parse the payload again) nor able to let it be pruned.
+    kinds = [F.expr(f"schema_of_variant(variant_get({parsed}, '$.data.{name}'))").alias(f"_kind_{name}")
+             for name, _, _, _ in schemas.RECORD_FIELDS]
+    df = lines.select(
+        "*", F.expr(parsed).alias("_record"),
+        F.expr(f"schema_of_variant(variant_get({parsed}, '$.data'))").alias("_kind_data"),
+        *kinds, F.rand(0).alias("_parse_barrier"))
     missing = F.lit(False)
     wrong = F.lit(False)
-    for name, dtype, kind in required:
-        type_name = _field_type(name)
+    for name, dtype, kind, required in schemas.RECORD_FIELDS:
+        if not required:
+            continue
+        type_name = F.col(f"_kind_{name}")
         missing = missing | type_name.isNull() | (type_name == "VOID")
         # A matching kind whose value does not fit the column type (an id too
         # large for BIGINT, a token count too large for INT) is also wrong.
         fits = _kind_matches(kind, type_name) & _typed_value(name, dtype).isNotNull()
         wrong = wrong | ~fits
-    reason = (F.when(text.isNull() | (F.length(F.trim(text)) == 0) | text.rlike(r"^\s*\z"), "empty")
-              .when(F.col("_record").isNull() | ~top_type.startswith("OBJECT"), "not_json")
-              .when(data_type.isNull() | ~data_type.startswith("OBJECT"), "no_data")
+    # A payload that parses and starts with "{" is a JSON object.
+    is_object = F.col("_record").isNotNull() & F.ltrim(text).startswith("{")
+    reason = (F.when(text.isNull() | text.rlike(r"^\s*\z"), "empty")
+              .when(~is_object, "not_json")
+              .when(~F.coalesce(F.col("_kind_data").startswith("OBJECT"), F.lit(False)), "no_data")
               .when(missing, "missing_field")
               .when(wrong, "wrong_type"))
     return df.withColumn("reason", reason)
 
 
+def _where(checked: DataFrame, condition: Column) -> DataFrame:
+    return checked.filter(condition & (F.col("_parse_barrier") >= 0))
+
+
 def flatten_records(parsed: DataFrame, file_path: str = "file_path",
                     landed_at: str = "landed_at") -> DataFrame:
     """Valid records in the flat gateway-log layout; optional fields of the wrong type become NULL."""
@@ -70,7 +78,7 @@ def flatten_records(parsed: DataFrame, file_path: str = "file_path",
     for name, dtype, kind, required in schemas.RECORD_FIELDS:
         value = _typed_value(name, dtype)
         if not required:
-            value = F.when(_kind_matches(kind, _field_type(name)), value)
+            value = F.when(_kind_matches(kind, F.col(f"_kind_{name}")), value)
         columns.append(value.cast(dtype).alias(f"data_{name}"))
     return parsed.select(
         *columns,
@@ -83,13 +91,12 @@ def flatten_records(parsed: DataFrame, file_path: str = "file_path",
 def parse_landing_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split landed lines into flat log rows and quarantined lines (line_id, file_path, reason)."""
     checked = with_record(lines)
-    valid = flatten_records(checked.filter(F.col("reason").isNull()))
-    quarantine = checked.filter(F.col("reason").isNotNull()).select(
-        "line_id", "file_path", "line_no", "payload", "landed_at", "reason")
+    valid = flatten_records(_where(checked, F.col("reason").isNull()))
+    quarantine = _where(checked, F.col("reason").isNotNull()).select(*lines.columns, "reason")
     return valid, quarantine
 
 
 def quarantine_profile(lines: DataFrame) -> DataFrame:
     """Lines that cannot be ingested, counted by the first reason they fail."""
-    return (with_record(lines).filter(F.col("reason").isNotNull())
+    return (_where(with_record(lines), F.col("reason").isNotNull())
             .groupBy("reason").agg(F.count(F.lit(1)).alias("line_count")))
