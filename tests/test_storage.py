@@ -13,7 +13,7 @@ from tokenledger.operators.dedupe import latest_per_request
 from tokenledger.plans import storage
 from tokenledger.plans.nightly import run_nightly_usage_job
 from tokenledger.sources import landing
-from tokenledger.sources.tables import (read_gateway_log, read_landing_lines, read_prompt_catalog,
+from tokenledger.sources.tables import (logs_from_records, read_gateway_log, read_landing_lines, read_prompt_catalog,
                                         register_external_table, replace_table, scan_catalog_table,
                                         scan_log_path, table_path, verify_saved_table)
 
@@ -97,3 +97,20 @@ def test_nightly_job_writes_everything(spark, sf001):
     assert abs(err - 0.05) < 0.02
     rerun = run_nightly_usage_job(raw, cat, namespace)
     assert rerun.request_log.count() == passing
+
+
+def test_logs_from_records_binds_by_name(spark):
+    import datetime as dt
+
+    records = [dict(model="m", user_id="u", cost=0.1, input_tokens=1, output_tokens=2,
+                    timestamp=dt.datetime(2026, 3, 4), status="success")]
+    df = logs_from_records(spark, records)
+    assert df.columns == schemas.REQUEST_LOG.fieldNames()
+    row = df.first()
+    assert (row.model, row.status, row.query_text) == ("m", "success", None)
+    with pytest.raises(ValueError):
+        logs_from_records(spark, [])
+    with pytest.raises(ValueError):
+        logs_from_records(spark, None)
+    with pytest.raises(Exception, match="required column user_id"):
+        logs_from_records(spark, [dict(records[0], user_id=None)]).collect()

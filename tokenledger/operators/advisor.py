@@ -41,7 +41,8 @@ def _partials(df: DataFrame, keys: list, names: dict) -> DataFrame:
         F.sum(lat).alias("_lat_sum"), F.count(lat).alias("_lat_n"))
 
 
-def _finish_stats(partials: DataFrame, keys: list[str]) -> DataFrame:
+def finish_stats(partials: DataFrame, keys: list[str]) -> DataFrame:
+    """Roll partial sums up to ``keys`` and derive cost, quality and latency means."""
     rolled = partials.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in
                                            ["_cost_sum", "_cost_n", "_q_sum", "_q_n", "_lat_sum", "_lat_n"]])
     return rolled.select(
@@ -65,14 +66,14 @@ def category_model_stats(raw: DataFrame, catalog: DataFrame) -> DataFrame:
                                 F.col("data_model").alias("model")], RAW_NAMES)
     labelled = (partials.join(catalog_labels(catalog), "_prompt_id")
                 .filter(F.col("_label").isNotNull()).withColumnRenamed("_label", "category"))
-    return _finish_stats(labelled, ["category", "model"])
+    return finish_stats(labelled, ["category", "model"])
 
 
 def category_model_stats_of_log(log: DataFrame) -> DataFrame:
     """The same statistics from a request log that carries ``query_category``."""
     rows = scored_successes(log, "status", "quality_score").filter(F.col("query_category").isNotNull())
     partials = _partials(rows, [F.col("query_category").alias("category"), F.col("model")], LOG_NAMES)
-    return _finish_stats(partials, ["category", "model"])
+    return finish_stats(partials, ["category", "model"])
 
 
 def model_stats(df: DataFrame, names: dict | None = None, tokens=None) -> DataFrame:
@@ -100,10 +101,11 @@ def model_efficiency(stats: DataFrame) -> DataFrame:
     """Quality per dollar, speed factor and value score per model, ranked by value score.
 
     The speed baseline is the plain mean of the per-model latency means. The
-    input has one row per model, so the one-row baseline is a broadcast of one row.
+    input has one row per model, so both the baseline and the rank are windows
+    over that small table, computed in one pass over it.
     """
-    baseline = stats.agg(F.avg("latency_ms_mean").alias("_baseline"))
-    scored = _scores(stats.crossJoin(F.broadcast(baseline)), "_baseline")
+    with_base = stats.withColumn("_baseline", F.avg("latency_ms_mean").over(Window.partitionBy()))
+    scored = _scores(with_base, "_baseline")
     w = Window.orderBy(F.col("value_score").desc_nulls_last(), F.col("model").asc())
     return scored.withColumn("rank", F.row_number().over(w)).select(
         "rank", "model", "cost_mean", "cost_sum", "cost_count", "quality_score_mean", "quality_score_std",

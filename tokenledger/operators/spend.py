@@ -80,9 +80,9 @@ def cost_share_by_model(raw: DataFrame) -> DataFrame:
     """Each model's percentage of total spend; NULL shares when the total is 0."""
     per_model = (raw.filter(F.col("data_model").isNotNull() & clean_double(COST).isNotNull())
                  .groupBy(F.col("data_model").alias("model")).agg(F.sum(COST).alias("total_cost")))
-    grand = per_model.agg(F.sum("total_cost").alias("_grand"))
-    return per_model.crossJoin(grand).select(
-        "model", "total_cost", (safe_div("total_cost", "_grand") * F.lit(100.0)).alias("share_pct"))
+    # One row per model: the grand total is a window over that small table.
+    grand = F.sum("total_cost").over(Window.partitionBy())
+    return per_model.select("model", "total_cost", (safe_div("total_cost", grand) * F.lit(100.0)).alias("share_pct"))
 
 
 def user_model_spend(raw: DataFrame) -> DataFrame:
@@ -136,8 +136,6 @@ def code_prompt_cost_share(raw: DataFrame) -> DataFrame:
                 .groupBy(tx.has_code_block("data_query_text").alias("has_code_block"))
                 .agg(F.count(F.lit(1)).alias("row_count"), sum_or_zero(clean_double(COST)).alias("total_cost"),
                      F.avg(clean_double(COST)).alias("avg_cost")))
-    grand = per_flag.agg(F.sum("total_cost").alias("_grand"))
-    return per_flag.crossJoin(grand).select(
-        "has_code_block", "row_count", "total_cost", "avg_cost",
-        (safe_div("total_cost", F.when(F.col("_grand") != 0, F.col("_grand"))) * F.lit(100.0))
-        .alias("cost_share_pct"))
+    grand = F.sum("total_cost").over(Window.partitionBy())
+    return per_flag.select("has_code_block", "row_count", "total_cost", "avg_cost",
+                           (safe_div("total_cost", grand) * F.lit(100.0)).alias("cost_share_pct"))

@@ -51,8 +51,8 @@ def run_nightly_usage_job(raw: DataFrame, catalog: DataFrame, namespace: str, se
                             f"{namespace}.llm_cost_metrics", fmt)
     stats = advisor.model_stats(saved, advisor.LOG_NAMES, tokens=F.col("total_tokens"))
     efficiency = replace_table(advisor.model_efficiency(stats), f"{namespace}.llm_model_efficiency", fmt)
-    opportunities = save_insights(advisor.swap_opportunities(advisor.category_model_stats_of_log(saved)),
-                                  f"{namespace}.{insights_table}", fmt)
+    stats = advisor.category_model_stats_of_log(saved).checkpoint()
+    opportunities = save_insights(advisor.swap_opportunities(stats), f"{namespace}.{insights_table}", fmt)
     total = saved.agg(sum_or_zero(clean_double("cost")).alias("total_cost"))
     savings = advisor.savings_summary(opportunities, total)
     verification = verify_saved_table(spark, f"{namespace}.{log_table}")

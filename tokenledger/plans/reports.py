@@ -91,8 +91,17 @@ def model_efficiency_by_category(spark, data_dir):
     return advisor.model_efficiency_by_category(category_model_stats(spark, data_dir))
 
 
+def advice_stats(spark, data_dir):
+    """Category and model statistics, checkpointed to the shared folder.
+
+    The substitution reports self-join these statistics; checkpointing the
+    small table first means the log is scanned once, not once per join side.
+    """
+    return category_model_stats(spark, data_dir).checkpoint()
+
+
 def model_swap_opportunities(spark, data_dir):
-    return advisor.swap_opportunities(category_model_stats(spark, data_dir))
+    return advisor.swap_opportunities(advice_stats(spark, data_dir))
 
 
 def best_swap_per_model(spark, data_dir):
@@ -113,7 +122,7 @@ def top_opportunities(spark, data_dir):
 
 
 def swap_target_closure(spark, data_dir):
-    stats = category_model_stats(spark, data_dir).checkpoint()
+    stats = advice_stats(spark, data_dir)
     best = advisor.best_swap_per_model(advisor.swap_opportunities(stats))
     return advisor.swap_target_closure(stats, best)
 

@@ -119,7 +119,7 @@ def request_log_save(spark: SparkSession, data_dir: str) -> DataFrame:
 def insights_save(spark: SparkSession, data_dir: str) -> DataFrame:
     namespace = run_namespace(spark, "insights")
     stats = advisor.category_model_stats(read_gateway_log(spark, data_dir), read_prompt_catalog(spark, data_dir))
-    return save_insights(advisor.swap_opportunities(stats), f"{namespace}.{INSIGHTS_TABLE}")
+    return save_insights(advisor.swap_opportunities(stats.checkpoint()), f"{namespace}.{INSIGHTS_TABLE}")
 
 
 def saved_table_verify(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,6 +37,27 @@ def scan_log_path(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
     return spark.read.format(fmt).load(path)
 
 
+def logs_from_records(spark: SparkSession, records: list[dict] | None) -> DataFrame:
+    """A typed request-log table from in-memory records (dicts keyed by column name).
+
+    Meant for tests and small fixtures. Fields are bound by name; absent
+    optional fields are NULL. No records (None or an empty list) is a ValueError.
+    """
+    if not records:
+        raise ValueError("records must be a non-empty list of dicts")
+    names = schemas.REQUEST_LOG.fieldNames()
+    rows = [tuple(r.get(n) for n in names) for r in records]
+    loose = T.StructType([T.StructField(f.name, f.dataType, True) for f in schemas.REQUEST_LOG.fields])
+    df = spark.createDataFrame(rows, loose)
+    columns = []
+    for f in schemas.REQUEST_LOG.fields:
+        c = F.col(f.name)
+        if not f.nullable:
+            c = F.coalesce(c, F.raise_error(F.lit(f"required column {f.name} is NULL")).cast(f.dataType))
+        columns.append(c.alias(f.name))
+    return df.select(*columns)
+
+
 def register_external_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> str:
     """Register stored files under a qualified ``catalog.schema.table`` name."""
     catalog, namespace, _ = split_table_name(name)

@@ -135,7 +135,7 @@ def stream_swap_opportunities(stream: DataFrame, catalog: DataFrame, options: St
         F.sum(lat).alias("_lat_sum"), F.count(lat).alias("_lat_n"))
 
     def shape(batch: DataFrame) -> DataFrame:
-        return advisor.swap_opportunities(advisor._finish_stats(batch, ["category", "model"]))
+        return advisor.swap_opportunities(advisor.finish_stats(batch, ["category", "model"]))
 
     writer = state.writeStream.outputMode("complete").foreachBatch(_replace_each_batch(insights_table, shape))
     return _start(writer, options, "swap_opportunities")
