@@ -33,14 +33,15 @@ def labelled_prompts(catalog: DataFrame) -> DataFrame:
             .withColumn("holdout", F.pmod(F.col("prompt_id"), F.lit(HOLDOUT_MODULUS)) == 0))
 
 
-# Hashed feature sizes: word unigrams, word bigrams, character trigrams. The
-# model holds 8 classes x their sum of weights, and each training task holds
-# one such array, so they are kept small.
-FEATURE_SIZES = {"_words": 1 << 14, "_bigrams": 1 << 14, "_trigrams": 1 << 15}
+# Hashed feature sizes for word unigrams and bigrams. The model holds 8
+# classes x their sum of weights, and each training task holds one such
+# array, so they are kept small. (Character trigrams added nothing to holdout
+# accuracy and tripled the cost on long pasted prompts.)
+FEATURE_SIZES = {"_words": 1 << 15, "_bigrams": 1 << 15}
 
 
 def category_pipeline(smoothing: float = 1.0) -> Pipeline:
-    """Word unigrams and bigrams plus character 3-grams, TF-IDF, multinomial Naive Bayes.
+    """Word unigrams and bigrams, TF-IDF, multinomial Naive Bayes.
 
     Naive Bayes trains in one aggregation pass over the labelled rows, where
     an iterative classifier would run one distributed job per iteration.
@@ -48,15 +49,12 @@ def category_pipeline(smoothing: float = 1.0) -> Pipeline:
     lower = SQLTransformer(statement="SELECT *, lower(coalesce(query_text, '')) AS _text FROM __THIS__")
     words = RegexTokenizer(inputCol="_text", outputCol="_words", pattern=r"[^\p{L}\p{N}_]+", minTokenLength=1)
     bigrams = NGram(n=2, inputCol="_words", outputCol="_bigrams")
-    chars = RegexTokenizer(inputCol="_text", outputCol="_chars", pattern="", minTokenLength=1)
-    trigrams = NGram(n=3, inputCol="_chars", outputCol="_trigrams")
     tf = [HashingTF(inputCol=c, outputCol=f"{c}_tf", numFeatures=n) for c, n in FEATURE_SIZES.items()]
-    idf = [IDF(inputCol=f"{c}_tf", outputCol=f"{c}_idf", minDocFreq=2) for c in ("_words", "_bigrams", "_trigrams")]
-    assemble = VectorAssembler(inputCols=[f"{c}_idf" for c in ("_words", "_bigrams", "_trigrams")],
-                               outputCol="features")
+    idf = [IDF(inputCol=f"{c}_tf", outputCol=f"{c}_idf", minDocFreq=2) for c in FEATURE_SIZES]
+    assemble = VectorAssembler(inputCols=[f"{c}_idf" for c in FEATURE_SIZES], outputCol="features")
     index = StringIndexer(inputCol="label", outputCol="label_index", stringOrderType="alphabetAsc")
     bayes = NaiveBayes(featuresCol="features", labelCol="label_index", smoothing=smoothing, modelType="multinomial")
-    return Pipeline(stages=[lower, words, bigrams, chars, trigrams, *tf, *idf, assemble, index, bayes])
+    return Pipeline(stages=[lower, words, bigrams, *tf, *idf, assemble, index, bayes])
 
 
 def fit_category_classifier(catalog: DataFrame) -> PipelineModel:
