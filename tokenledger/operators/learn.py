@@ -7,6 +7,7 @@ joined back to score rows.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import (HashingTF, IDF, NGram, RegexTokenizer, SQLTransformer, StringIndexer,
@@ -58,9 +59,16 @@ def category_pipeline(smoothing: float = 1.0) -> Pipeline:
 
 
 def fit_category_classifier(catalog: DataFrame) -> PipelineModel:
-    """Train on non-holdout labelled catalog rows only."""
-    train = labelled_prompts(catalog).filter(~F.col("holdout"))
-    return category_pipeline().fit(train)
+    """Train on non-holdout labelled catalog rows only.
+
+    Each estimator in the pipeline makes its own pass over the training rows,
+    so they are persisted (memory and disk) for the fit and released after it.
+    """
+    train = labelled_prompts(catalog).filter(~F.col("holdout")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return category_pipeline().fit(train)
+    finally:
+        train.unpersist()
 
 
 def predict_category(model: PipelineModel, df: DataFrame, text: str = "query_text") -> DataFrame:
