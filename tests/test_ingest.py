@@ -72,3 +72,16 @@ def test_conform_binds_by_name_and_derives_metrics(spark):
     assert [(r.query_category, r.total_tokens, r.cost_per_1k_tokens) for r in log] == [
         (None, 0, None), ("analysis", 100, 2.0)]
     assert (log[1].query_text, log[1].response_text, log[1].status, log[1].latency_ms) == ("q", "r", "success", 5)
+
+
+def test_hour_and_date_are_utc_in_any_session_zone(spark):
+    from tokenledger.functions.timestamps import utc_date, utc_hour
+
+    df = spark.createDataFrame([("2026-03-04T23:45:00Z",)], "t string").select(parse_request_time("t").alias("ts"))
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        row = df.select(F.unix_micros(utc_hour("ts")).alias("h"), utc_date("ts").alias("d")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert row.h == int(dt.datetime(2026, 3, 4, 23, tzinfo=dt.timezone.utc).timestamp() * 1e6)
+    assert row.d == dt.date(2026, 3, 4)

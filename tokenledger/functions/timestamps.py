@@ -44,3 +44,18 @@ def time_form(text: str | Column) -> Column:
 def seconds_between(later: str | Column, earlier: str | Column) -> Column:
     """``later - earlier`` in seconds, to the microsecond."""
     return (F.unix_micros(col(later)) - F.unix_micros(col(earlier))) / F.lit(1e6)
+
+
+MICROS_PER_HOUR = 3_600_000_000
+MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_hour(ts: str | Column) -> Column:
+    """The instant truncated to its UTC hour, whatever the session time zone."""
+    micros = F.unix_micros(col(ts))
+    return F.timestamp_micros(F.floor(micros / F.lit(MICROS_PER_HOUR)) * F.lit(MICROS_PER_HOUR))
+
+
+def utc_date(ts: str | Column) -> Column:
+    """The UTC calendar date of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(col(ts)) / F.lit(MICROS_PER_DAY)).cast("int"))

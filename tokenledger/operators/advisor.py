@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from tokenledger import schemas
 from tokenledger.functions.values import clean_double, safe_div, total_tokens
-from tokenledger.operators.lookup import catalog_labels
+from tokenledger.operators.lookup import catalog_labels, join_checked
 
 # Substitution thresholds: the current model must cost more than this many
 # dollars per request above the recommended one, and their mean quality must
@@ -239,17 +239,19 @@ def swap_target_closure(cat_stats: DataFrame, best: DataFrame) -> DataFrame:
 def user_savings_potential(raw: DataFrame, catalog: DataFrame, best: DataFrame) -> DataFrame:
     """Per user, what moving each request to its (category, model)'s best substitute would save.
 
-    Rows are reduced to (user, prompt id, model) partial sums first; the
-    catalog and the best-swap table are then joined on prompt id and model.
+    Rows are reduced to (user, prompt id, model) partial sums first, labelled
+    through the catalog on prompt id, then matched to the best-swap table on
+    (category, model). That table has at most one row per category and model;
+    it is broadcast once its row count is checked.
     """
     c = clean_double("data_cost")
     rows = raw.filter(F.col("data_user_id").isNotNull() & c.isNotNull() & F.col("data_prompt_id").isNotNull())
     partial = rows.groupBy(F.col("data_user_id").alias("user_id"), F.col("data_prompt_id").alias("_prompt_id"),
                            F.col("data_model").alias("current_model")).agg(
         F.count(F.lit(1)).alias("_n"), F.sum("data_cost").alias("_cost"))
-    targets = (catalog_labels(catalog).withColumnRenamed("_label", "category")
-               .join(best.select("category", "current_model", "recommended_cost"), "category"))
-    affected = partial.join(targets, ["_prompt_id", "current_model"])
+    labelled = partial.join(catalog_labels(catalog), "_prompt_id").withColumnRenamed("_label", "category")
+    targets = best.select("category", "current_model", "recommended_cost")
+    affected = join_checked(labelled, targets, ["category", "current_model"])
     return affected.groupBy("user_id").agg(
         F.sum("_n").cast("long").alias("affected_requests"),
         F.sum("_cost").alias("affected_cost"),

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from tokenledger.functions import text as tx
 from tokenledger.functions.values import clean_double
-from tokenledger.operators.lookup import catalog_labels
+from tokenledger.operators.lookup import with_catalog_label
 
 HOLDOUT_MODULUS = 5
 
@@ -101,9 +101,9 @@ CELL_PRIOR = 400.0
 def quality_rows(raw: DataFrame, catalog: DataFrame) -> DataFrame:
     """Scored successes with normalised model and category and the holdout flag (request id % 5 == 0)."""
     q = F.col("data_quality_score")
-    rows = raw.filter((F.col("data_status") == "success") & q.isNotNull() & ~F.isnan(q))
-    labels = catalog_labels(catalog)
-    with_cat = rows.join(labels, rows["data_prompt_id"] == labels["_prompt_id"], "left")
+    rows = raw.filter((F.col("data_status") == "success") & q.isNotNull() & ~F.isnan(q)).select(
+        "data_request_id", "ingested_at", "data_quality_score", "data_model", "data_prompt_id")
+    with_cat = with_catalog_label(rows, catalog, label="_label", spread_by=["data_request_id", "ingested_at"])
     return with_cat.select(
         "data_request_id", "ingested_at", q.alias("quality"),
         F.lower(tx.strip_space("data_model")).alias("_model"),

@@ -30,3 +30,19 @@ def with_catalog_label(df: DataFrame, catalog: DataFrame, prompt_id: str = "data
     joined = keyed.join(labels, (keyed["_jk"] == labels["_prompt_id"]) & (keyed["_known"] == labels["_known"]),
                         "left")
     return joined.select(*[keyed[c] for c in df.columns], F.col("_label").alias(label))
+
+
+# Largest row count a side may have to be broadcast by ``join_checked``.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def join_checked(large: DataFrame, small: DataFrame, on, how: str = "inner",
+                 max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join, broadcasting ``small`` only when counting it shows at most ``max_rows`` rows.
+
+    ``small`` should be cheap to count (checkpointed or built from a
+    checkpointed table); beyond the limit the join is left to the planner.
+    """
+    if small.count() <= max_rows:
+        small = F.broadcast(small)
+    return large.join(small, on, how)

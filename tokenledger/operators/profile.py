@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F, types as T
 
 from tokenledger.functions import text as tx
-from tokenledger.functions.timestamps import parse_request_time, seconds_between, time_form
+from tokenledger.functions.timestamps import parse_request_time, seconds_between, time_form, utc_date
 from tokenledger.functions.values import clean_double, is_missing, safe_div, sum_or_zero
 from tokenledger.operators.lookup import catalog_labels, with_catalog_label
 from tokenledger.operators.percentiles import exact_percentiles
@@ -90,7 +90,7 @@ def late_arrival_profile(raw: DataFrame, late_after: float = LATE_AFTER_SECONDS)
     ts = parse_request_time("data_timestamp")
     rows = raw.select(ts.alias("ts"), "ingested_at").filter(F.col("ts").isNotNull())
     lag = seconds_between("ingested_at", "ts")
-    return (rows.groupBy(F.to_date(F.col("ts")).alias("event_date")).agg(
+    return (rows.groupBy(utc_date("ts").alias("event_date")).agg(
         F.count(F.lit(1)).alias("row_count"), F.count_if(lag > F.lit(float(late_after))).alias("late_count"),
         F.max(lag).alias("max_lag_seconds"), F.count_if(lag < 0).alias("early_count")))
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from tokenledger.functions import text as tx
-from tokenledger.functions.timestamps import parse_request_time
+from tokenledger.functions.timestamps import parse_request_time, utc_hour
 from tokenledger.functions.values import clean_double, safe_div, sum_or_zero, total_tokens
 from tokenledger.operators.lookup import catalog_labels
 from tokenledger.operators.percentiles import exact_percentiles
@@ -105,7 +105,7 @@ def top_users_by_cost(raw: DataFrame, k: int = 10) -> DataFrame:
 
 def hourly_spend_by_model(raw: DataFrame) -> DataFrame:
     ts = parse_request_time("data_timestamp")
-    return (raw.select(F.date_trunc("hour", ts).alias("hour_start"), F.col("data_model").alias("model"),
+    return (raw.select(utc_hour(ts).alias("hour_start"), F.col("data_model").alias("model"),
                        clean_double(COST).alias("_cost"))
             .filter(F.col("hour_start").isNotNull() & F.col("model").isNotNull())
             .groupBy("hour_start", "model")

@@ -128,8 +128,8 @@ def swap_target_closure(spark, data_dir):
 
 
 def user_savings_potential(spark, data_dir):
-    return advisor.user_savings_potential(_log(spark, data_dir), _catalog(spark, data_dir),
-                                          best_swap_per_model(spark, data_dir))
+    best = advisor.best_swap_per_model(advisor.swap_opportunities(advice_stats(spark, data_dir)))
+    return advisor.user_savings_potential(_log(spark, data_dir), _catalog(spark, data_dir), best)
 
 
 # Validation and profiles --------------------------------------------------------
