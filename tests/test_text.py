@@ -38,7 +38,8 @@ def test_null_text_gives_null(spark):
     df = spark.createDataFrame([(None,)], "t string")
     row = df.select(tx.prompt_features("t").alias("f"), tx.classify_category("t").alias("c"),
                     tx.response_placeholder("t").alias("r")).first()
-    assert (row.f, row.c, row.r) == (None, None, None)
+    assert (row.c, row.r) == (None, None)
+    assert all(v is None for v in row.f)
 
 
 def test_links_and_code_fences(spark):

@@ -55,10 +55,14 @@ def _any_substring(text: Column, words: list[str]) -> Column:
 
 
 def classify_category(text: str | Column) -> Column:
-    """Category by the ordered keyword rules; NULL text gives NULL."""
-    text = col(text)
-    lowered = F.lower(text)
-    expr = F.when(text.isNull(), F.lit(None).cast("string"))
+    """Category by the ordered keyword rules; NULL text gives NULL.
+
+    The first condition tests the lower-cased text itself, so the lowering is
+    evaluated unconditionally and Spark computes it once for all the rules
+    (subexpressions only in later branches would be recomputed per rule).
+    """
+    lowered = F.lower(col(text))
+    expr = F.when(lowered.isNull(), F.lit(None).cast("string"))
     for name, words in CATEGORY_RULES:
         expr = expr.when(_any_substring(lowered, words), name)
     return expr.otherwise(FALLBACK_CATEGORY)
@@ -97,16 +101,20 @@ def question_words(text: str | Column) -> Column:
 
 
 def prompt_features(text: str | Column) -> Column:
-    """A struct of token_count, char_count, has_code_block, has_url, question_words, category."""
+    """A struct of token_count, char_count, has_code_block, has_url, question_words, category.
+
+    Every field is NULL for NULL text. The struct is built unconditionally so
+    the fields share one evaluation of the lower-cased text.
+    """
     text = col(text)
-    return F.when(text.isNotNull(), F.struct(
+    return F.struct(
         word_count(text).alias("token_count"),
         F.length(text).cast("int").alias("char_count"),
         has_code_block(text).alias("has_code_block"),
         has_url(text).alias("has_url"),
         question_words(text).alias("question_words"),
         classify_category(text).alias("category"),
-    ))
+    )
 
 
 def token_complexity(tokens: str | Column) -> Column:
