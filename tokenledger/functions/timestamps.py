@@ -33,12 +33,11 @@ def parse_request_time(text: str | Column) -> Column:
 def time_form(text: str | Column) -> Column:
     """Classify raw time text as null, utc_z, offset, no_zone or unreadable."""
     text = col(text)
-    readable = parse_request_time(text).isNotNull()
-    return (F.when(text.isNull(), "null")
-            .when(readable & text.endswith("Z"), "utc_z")
-            .when(readable & text.rlike(OFFSET_SUFFIX), "offset")
-            .when(readable, "no_zone")
-            .otherwise("unreadable"))
+    # The parse sits in the first condition, so it is evaluated once per row.
+    return (F.when(parse_request_time(text).isNull(), F.when(text.isNull(), "null").otherwise("unreadable"))
+            .when(text.endswith("Z"), "utc_z")
+            .when(text.rlike(OFFSET_SUFFIX), "offset")
+            .otherwise("no_zone"))
 
 
 def seconds_between(later: str | Column, earlier: str | Column) -> Column:
