@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from tokenledger.functions import text as tx
-from tokenledger.functions.timestamps import parse_request_time, utc_hour
+from tokenledger.functions.timestamps import parse_request_time, utc_date, utc_hour
 from tokenledger.functions.values import clean_double, safe_div, sum_or_zero, total_tokens
 from tokenledger.operators.lookup import catalog_labels
 from tokenledger.operators.percentiles import exact_percentiles
@@ -139,3 +139,34 @@ def code_prompt_cost_share(raw: DataFrame) -> DataFrame:
     grand = F.sum("total_cost").over(Window.partitionBy())
     return per_flag.select("has_code_block", "row_count", "total_cost", "avg_cost",
                            (safe_div("total_cost", grand) * F.lit(100.0)).alias("cost_share_pct"))
+
+
+def daily_spend_by_user(raw: DataFrame) -> DataFrame:
+    """Per user and UTC day of request time: requests, spend and tokens, the input to budget alerts."""
+    ts = parse_request_time("data_timestamp")
+    tokens = total_tokens("data_input_tokens", "data_output_tokens")
+    rows = raw.select(F.col("data_user_id").alias("user_id"), utc_date(ts).alias("event_date"),
+                      clean_double(COST).alias("_cost"), tokens.cast("long").alias("_tokens"))
+    return (rows.filter(F.col("user_id").isNotNull() & F.col("event_date").isNotNull())
+            .groupBy("user_id", "event_date")
+            .agg(F.count(F.lit(1)).alias("row_count"), sum_or_zero("_cost").alias("total_cost"),
+                 F.coalesce(F.sum("_tokens"), F.lit(0)).cast("long").alias("total_tokens")))
+
+
+def model_alias_rollup(raw: DataFrame) -> DataFrame:
+    """Spend, volume, success rate and mean rating per model name with spellings merged.
+
+    Names are lower-cased and stripped of surrounding white space, so
+    'GPT-4O-MINI' and 'gpt-4o-mini ' roll up together.
+    """
+    q = F.col("data_quality_score")
+    rated = (F.col("data_status") == "success") & q.isNotNull() & ~F.isnan(q)
+    rows = raw.filter(F.col("data_model").isNotNull())
+    return rows.groupBy(F.lower(tx.strip_space("data_model")).alias("normalized_model")).agg(
+        F.countDistinct("data_model").cast("int").alias("spelling_count"),
+        F.count(F.lit(1)).alias("row_count"),
+        sum_or_zero(clean_double(COST)).alias("total_cost"),
+        F.avg(clean_double(COST)).alias("avg_cost"),
+        safe_div(F.count_if(F.col("data_status") == "success").cast("double"),
+                 F.count("data_status")).alias("success_rate"),
+        F.avg(F.when(rated, q)).alias("quality_score_mean"))

@@ -69,6 +69,14 @@ def code_prompt_cost_share(spark, data_dir):
     return spend.code_prompt_cost_share(_log(spark, data_dir))
 
 
+def daily_spend_by_user(spark, data_dir):
+    return spend.daily_spend_by_user(_log(spark, data_dir))
+
+
+def model_alias_rollup(spark, data_dir):
+    return spend.model_alias_rollup(_log(spark, data_dir))
+
+
 # Substitution advice ----------------------------------------------------------
 
 def scored_successes(spark, data_dir):
