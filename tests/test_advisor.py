@@ -1,7 +1,6 @@
 """Worked answers on the golden log for stats, substitutions, efficiency and savings."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from frames import gateway_rows, catalog, golden
 from tokenledger.functions.values import clean_double, sum_or_zero

@@ -1,7 +1,6 @@
 """Keyword category rules, prompt features, complexity buckets and the placeholder response."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from tokenledger.functions import text as tx
 

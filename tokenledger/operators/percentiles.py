@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 
-def _pick(rank_col: str, target: F.Column) -> F.Column:
+def _value_at(target: F.Column) -> F.Column:
     """The value whose rank range [_start, _end) contains ``target``."""
     return F.max(F.when((F.col("_start") <= target) & (target < F.col("_end")), F.col("_v")))
 
@@ -28,7 +28,7 @@ def _finish(ranked: DataFrame, group_cols: list[str], qs: dict[str, float]) -> D
     for name, q in qs.items():
         h = (F.col("_n") - 1) * F.lit(float(q))
         lo, hi = F.floor(h), F.ceil(h)
-        aggs += [_pick("_start", lo).alias(f"_{name}_lo"), _pick("_start", hi).alias(f"_{name}_hi"),
+        aggs += [_value_at(lo).alias(f"_{name}_lo"), _value_at(hi).alias(f"_{name}_hi"),
                  F.max(h - lo).alias(f"_{name}_frac")]
     out = ranked.groupBy(*group_cols).agg(*aggs)
     cols = [F.col(c) for c in group_cols] + [F.col("_n").cast("long").alias("row_count")]
