@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import (HashingTF, IDF, NGram, RegexTokenizer, SQLTransformer, StringIndexer,
-                                VectorAssembler)
+from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, functions as F
 
 from tokenledger.functions import text as tx
@@ -42,7 +41,7 @@ FEATURE_SIZES = {"_words": 1 << 15, "_bigrams": 1 << 15}
 
 
 def category_pipeline(smoothing: float = 1.0) -> Pipeline:
-    """Word unigrams and bigrams, TF-IDF, multinomial Naive Bayes.
+    """Word unigram and bigram counts, hashed, with multinomial Naive Bayes.
 
     Naive Bayes trains in one aggregation pass over the labelled rows, where
     an iterative classifier would run one distributed job per iteration.
@@ -51,11 +50,10 @@ def category_pipeline(smoothing: float = 1.0) -> Pipeline:
     words = RegexTokenizer(inputCol="_text", outputCol="_words", pattern=r"[^\p{L}\p{N}_]+", minTokenLength=1)
     bigrams = NGram(n=2, inputCol="_words", outputCol="_bigrams")
     tf = [HashingTF(inputCol=c, outputCol=f"{c}_tf", numFeatures=n) for c, n in FEATURE_SIZES.items()]
-    idf = [IDF(inputCol=f"{c}_tf", outputCol=f"{c}_idf", minDocFreq=2) for c in FEATURE_SIZES]
-    assemble = VectorAssembler(inputCols=[f"{c}_idf" for c in FEATURE_SIZES], outputCol="features")
+    assemble = VectorAssembler(inputCols=[f"{c}_tf" for c in FEATURE_SIZES], outputCol="features")
     index = StringIndexer(inputCol="label", outputCol="label_index", stringOrderType="alphabetAsc")
     bayes = NaiveBayes(featuresCol="features", labelCol="label_index", smoothing=smoothing, modelType="multinomial")
-    return Pipeline(stages=[lower, words, bigrams, *tf, *idf, assemble, index, bayes])
+    return Pipeline(stages=[lower, words, bigrams, *tf, assemble, index, bayes])
 
 
 def fit_category_classifier(catalog: DataFrame) -> PipelineModel:
