@@ -114,3 +114,14 @@ def test_logs_from_records_binds_by_name(spark):
         logs_from_records(spark, None)
     with pytest.raises(Exception, match="required column user_id"):
         logs_from_records(spark, [dict(records[0], user_id=None)]).collect()
+
+
+def test_registering_a_taken_name_never_drops_it(spark, sf001):
+    namespace = ns()
+    name = register_external_table(spark, f"{namespace}.gateway_log", table_path(sf001, "gateway_log"))
+    assert register_external_table(spark, name, table_path(sf001, "gateway_log")) == name
+    other = f"{namespace}.saved"
+    replace_table(read_prompt_catalog(spark, sf001), other)
+    with pytest.raises(ValueError):
+        register_external_table(spark, other, table_path(sf001, "gateway_log"))
+    assert spark.table(other).count() == read_prompt_catalog(spark, sf001).count()

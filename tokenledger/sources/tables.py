@@ -59,10 +59,18 @@ def logs_from_records(spark: SparkSession, records: list[dict] | None) -> DataFr
 
 
 def register_external_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> str:
-    """Register stored files under a qualified ``catalog.schema.table`` name."""
+    """Register stored files under a qualified ``catalog.schema.table`` name.
+
+    A name that is already taken is reused only when it is an external table
+    over the same path; otherwise this is an error, and nothing is dropped.
+    """
     catalog, namespace, _ = split_table_name(name)
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {catalog}.{namespace}")
-    spark.sql(f"DROP TABLE IF EXISTS {name}")  # removes only the catalog entry: the table is external
+    if spark.catalog.tableExists(name):
+        details = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+        if details.get("Type") == "EXTERNAL" and details.get("Location", "").rstrip("/").endswith(path.rstrip("/")):
+            return name
+        raise ValueError(f"table {name} already exists and is not an external table over {path}")
     spark.catalog.createTable(name, path=path, source=fmt)
     return name
 
