@@ -6,11 +6,18 @@ from pyspark.sql import functions as F
 
 from frames import gateway_rows
 from tokenledger.operators import learn, sketches
+from support import data_dir
 from tokenledger.sources.tables import read_gateway_log, read_prompt_catalog
 
 
-def test_approx_quantiles_have_small_rank_error(spark, sf001):
-    log = read_gateway_log(spark, sf001)
+@pytest.fixture(params=["sf0.01", "odd"])
+def folder(request):
+    """The mid-size tables, and the copy with extra NULLs, repeats and repeated keys."""
+    return data_dir(request.param)
+
+
+def test_approx_quantiles_have_small_rank_error(spark, folder):
+    log = read_gateway_log(spark, folder)
     got = sketches.approx_cost_quantiles(log).collect()
     pdf = log.select("data_model", "data_cost").toPandas()
     pdf = pdf[pdf.data_model.notna() & pdf.data_cost.notna()]
@@ -22,16 +29,16 @@ def test_approx_quantiles_have_small_rank_error(spark, sf001):
             assert (values < v).mean() <= q + 0.01 and (values <= v).mean() >= q - 0.01
 
 
-def test_approx_distinct_users_within_five_percent(spark, sf001):
-    log = read_gateway_log(spark, sf001)
+def test_approx_distinct_users_within_five_percent(spark, folder):
+    log = read_gateway_log(spark, folder)
     exact = {r.model: r.n for r in log.filter("data_model is not null and data_user_id is not null")
              .groupBy(F.col("data_model").alias("model")).agg(F.countDistinct("data_user_id").alias("n")).collect()}
     for r in sketches.approx_distinct_users_by_model(log).collect():
         assert abs(r.users_estimate - exact[r.model]) <= 0.05 * exact[r.model]
 
 
-def test_heavy_hitters_against_exact_counts(spark, sf001):
-    log = read_gateway_log(spark, sf001).repartition(6)
+def test_heavy_hitters_against_exact_counts(spark, folder):
+    log = read_gateway_log(spark, folder).repartition(6)
     exact = {r.data_user_id: r["count"] for r in log.filter("data_user_id is not null").groupBy("data_user_id").count().collect()}
     n = sum(exact.values())
     got = {r.data_user_id: r.row_estimate for r in sketches.heavy_hitters(log, "data_user_id", 0.01, k=250).collect()}
@@ -52,8 +59,8 @@ def test_heavy_hitters_find_a_dominant_key(spark):
     assert set(got) == {"hot"} and abs(got["hot"] - 1000) <= 15
 
 
-def test_token_price_fit_matches_least_squares(spark, sf001):
-    log = read_gateway_log(spark, sf001)
+def test_token_price_fit_matches_least_squares(spark, folder):
+    log = read_gateway_log(spark, folder)
     fit = {r.model: r for r in learn.token_price_fit(log).collect()}
     pdf = log.select("data_model", "data_cost", "data_input_tokens", "data_output_tokens").toPandas().dropna()
     pdf = pdf[pdf.data_cost >= 0]
@@ -74,21 +81,21 @@ def test_token_price_fit_is_null_when_tokens_are_proportional(spark):
     assert (r.row_count, r.input_usd_per_mtok, r.output_usd_per_mtok, r.rmse) == (4, None, None, None)
 
 
-def test_classifier_beats_keyword_rules_on_holdout(spark, sf001):
-    cat = read_prompt_catalog(spark, sf001)
+def test_classifier_beats_keyword_rules_on_holdout(spark, folder):
+    cat = read_prompt_catalog(spark, folder)
     report = learn.classifier_accuracy(learn.fit_category_classifier(cat), cat).first()
     assert report.model_accuracy >= 0.80
     assert report.model_accuracy > report.rules_accuracy
 
 
-def test_classifier_never_trains_on_holdout(spark, sf001):
-    cat = read_prompt_catalog(spark, sf001)
+def test_classifier_never_trains_on_holdout(spark, folder):
+    cat = read_prompt_catalog(spark, folder)
     train = learn.labelled_prompts(cat).filter(~F.col("holdout"))
     assert train.filter(F.pmod("prompt_id", F.lit(5)) == 0).count() == 0
 
 
-def test_quality_regressor_beats_per_model_mean(spark, sf001):
-    log, cat = read_gateway_log(spark, sf001), read_prompt_catalog(spark, sf001)
+def test_quality_regressor_beats_per_model_mean(spark, folder):
+    log, cat = read_gateway_log(spark, folder), read_prompt_catalog(spark, folder)
     pred = learn.quality_predictions(log, cat)
     rows = log.filter("data_status = 'success' and data_quality_score is not null and not isnan(data_quality_score)")
     train = rows.filter(F.pmod("data_request_id", F.lit(5)) != 0)
