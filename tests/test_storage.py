@@ -60,7 +60,7 @@ def test_scans_fail_on_unknown_targets(spark, sf001, tmp_path):
 
 def test_upsert_is_idempotent_and_keeps_latest(spark, sf001):
     table = f"{ns()}.requests"
-    replace_table(latest_per_request(read_gateway_log(spark, sf001)), table)
+    storage.create_request_table(read_gateway_log(spark, sf001), table)
     batch, _ = landing.parse_landing_lines(read_landing_lines(spark, sf001))
     once = spark_result(storage.upsert_requests(batch, table))
     twice = spark_result(storage.upsert_requests(batch, table))
@@ -75,7 +75,7 @@ def test_upsert_batch_wins_ties_and_older_batch_rows_lose(spark):
     target = gateway_rows(spark, [dict(request_id=1, status="success", ingested_at=t),
                                   dict(request_id=2, status="success", ingested_at=t)])
     table = f"{ns()}.requests"
-    replace_table(target, table)
+    storage.create_request_table(target, table)
     batch = gateway_rows(spark, [dict(request_id=1, status="error", ingested_at=t),
                                  dict(request_id=2, status="error", ingested_at=t - dt.timedelta(hours=1)),
                                  dict(request_id=3, status="timeout", ingested_at=t)])
@@ -125,3 +125,27 @@ def test_registering_a_taken_name_never_drops_it(spark, sf001):
     with pytest.raises(ValueError):
         register_external_table(spark, other, table_path(sf001, "gateway_log"))
     assert spark.table(other).count() == read_prompt_catalog(spark, sf001).count()
+
+
+def test_upsert_rewrites_only_touched_buckets(spark, sf001):
+    import os
+
+    from tokenledger.session import local_path
+
+    table = f"{ns()}.requests"
+    storage.create_request_table(read_gateway_log(spark, sf001), table, buckets=16)
+    location = local_path(spark.sql(f"DESCRIBE TABLE EXTENDED {table}").filter("col_name = 'Location'").first().data_type)
+
+    def files():
+        return {d: sorted(os.listdir(os.path.join(location, d))) for d in os.listdir(location) if d.startswith("_bucket=")}
+
+    before = files()
+    one = read_gateway_log(spark, sf001).limit(1).withColumn("data_status", F.lit("corrected")).withColumn(
+        "ingested_at", F.col("ingested_at") + F.expr("INTERVAL 1 DAY"))
+    after_rows = storage.upsert_requests(one, table, buckets=16)
+    after = files()
+    changed = [d for d in before if before[d] != after.get(d)]
+    assert len(changed) == 1
+    rid = one.first().data_request_id
+    assert after_rows.filter(F.col("data_request_id") == rid).first().data_status == "corrected"
+    assert after_rows.count() == read_gateway_log(spark, sf001).select("data_request_id").distinct().count()

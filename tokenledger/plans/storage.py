@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tokenledger import schemas
 from tokenledger.operators import advisor, ingest
-from tokenledger.operators.dedupe import latest_per_request, merge_latest
+from tokenledger.operators.dedupe import BUCKET, DEFAULT_BUCKETS, latest_per_request, merge_latest, request_bucket
 from tokenledger.session import run_namespace
 from tokenledger.sources import landing
-from tokenledger.sources.tables import (conform_to, read_gateway_log, read_landing_lines, read_prompt_catalog,
+from tokenledger.sources.tables import (conform_to, ensure_namespace, read_gateway_log, read_landing_lines, read_prompt_catalog,
                                         register_external_table, replace_table, scan_catalog_table as scan_named,
                                         scan_log_path as scan_path, table_path, verify_saved_table)
 
@@ -56,18 +56,51 @@ def append_landing_lines(lines: DataFrame, log_table: str, quarantine_table: str
     return IngestTables(spark.table(log_table), spark.table(quarantine_table))
 
 
-def upsert_requests(batch: DataFrame, table_name: str, fmt: str = "parquet") -> DataFrame:
-    """Update a deduplicated request table in place by request id; the latest version wins.
+def create_request_table(rows: DataFrame, table_name: str, buckets: int = DEFAULT_BUCKETS,
+                         fmt: str = "parquet") -> DataFrame:
+    """Replace ``table_name`` with one current row per request, partitioned by request bucket."""
+    latest = latest_per_request(rows).withColumn(BUCKET, request_bucket(buckets=buckets))
+    spark = rows.sparkSession
+    ensure_namespace(spark, table_name)
+    latest.write.format(fmt).mode("overwrite").partitionBy(BUCKET).saveAsTable(table_name)
+    return current_requests(spark, table_name)
 
-    The merged rows are checkpointed to the shared folder first, which cuts
-    their lineage from the table's files so the table can then be replaced.
-    Rerunning the same batch leaves the table unchanged.
+
+def current_requests(spark: SparkSession, table_name: str) -> DataFrame:
+    """The request table's rows without the bucket column."""
+    return spark.table(table_name).drop(BUCKET)
+
+
+def upsert_requests(batch: DataFrame, table_name: str, buckets: int = DEFAULT_BUCKETS,
+                    fmt: str = "parquet") -> DataFrame:
+    """Update a request table in place by request id; the latest version wins, the batch wins ties.
+
+    Only the buckets holding the batch's ids are read, merged and rewritten
+    (dynamic partition overwrite), so an upsert costs the touched buckets, not
+    the whole table. The merged rows are checkpointed to the shared folder
+    first, which cuts their lineage from the files being replaced. Rerunning
+    the same batch leaves the table unchanged. A missing table is created.
     """
     spark = batch.sparkSession
+    if not spark.catalog.tableExists(table_name):
+        return create_request_table(batch, table_name, buckets, fmt)
     target = spark.table(table_name)
-    merged = merge_latest(target, batch.select(*target.columns)).checkpoint()
-    merged.write.format(fmt).mode("overwrite").saveAsTable(table_name)
-    return spark.table(table_name)
+    data_cols = [c for c in target.columns if c != BUCKET]
+    latest = (latest_per_request(batch.select(*data_cols))
+              .withColumn(BUCKET, request_bucket(buckets=buckets)).checkpoint())
+    # At most ``buckets`` values, so the list is bounded whatever the data size.
+    touched = [r[0] for r in latest.select(BUCKET).distinct().collect()]
+    if touched:
+        affected = target.filter(F.col(BUCKET).isin(touched))
+        merged = merge_latest(affected, latest.select(*target.columns)).checkpoint()
+        # insertInto takes the overwrite mode from the session; it is set for this write only.
+        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        try:
+            merged.select(*target.columns).write.mode("overwrite").insertInto(table_name)
+        finally:
+            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    return current_requests(spark, table_name)
 
 
 # Jobs over a data folder -------------------------------------------------------
@@ -99,7 +132,7 @@ def json_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_log_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     namespace = run_namespace(spark, "upsert")
     table = f"{namespace}.requests"
-    replace_table(latest_per_request(read_gateway_log(spark, data_dir)), table)
+    create_request_table(read_gateway_log(spark, data_dir), table)
     batch, _ = landing.parse_landing_lines(read_landing_lines(spark, data_dir))
     return upsert_requests(batch, table)
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tokenledger.plans.storage import current_requests
 from tokenledger.session import run_folder, run_namespace
 from tokenledger.sources.tables import read_prompt_catalog
 from tokenledger.streaming import log_streams as ls
@@ -48,7 +49,7 @@ def stream_request_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     options, _ = _options(spark, "request_dedupe")
     table = f"{run_namespace(spark, 'stream')}.requests"
     ls.stream_request_dedupe(_log(spark, data_dir), options, table)
-    return spark.table(table)
+    return current_requests(spark, table)
 
 
 def stream_late_row_split(spark: SparkSession, data_dir: str) -> DataFrame:

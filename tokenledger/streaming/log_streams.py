@@ -16,7 +16,7 @@ from tokenledger import schemas
 from tokenledger.functions.timestamps import parse_request_time, seconds_between
 from tokenledger.functions.values import clean_double
 from tokenledger.operators import advisor
-from tokenledger.operators.dedupe import latest_per_request, merge_latest
+from tokenledger.operators.dedupe import DEFAULT_BUCKETS
 from tokenledger.operators.lookup import catalog_labels
 from tokenledger.sources import landing
 
@@ -143,20 +143,21 @@ def stream_swap_opportunities(stream: DataFrame, catalog: DataFrame, options: St
 
 # Upserts and row routing ------------------------------------------------------------
 
-def stream_request_dedupe(stream: DataFrame, options: StreamOptions, table: str) -> StreamingQuery:
+def stream_request_dedupe(stream: DataFrame, options: StreamOptions, table: str,
+                          buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
     """Keep one current record per request in ``table``, upserting each batch by request id.
 
-    The table is the state: a batch is reduced to its latest version per id
-    and merged in (latest ``ingested_at`` wins, so a correction days later
-    still replaces). Replaying a batch after a failure gives the same table.
+    The table is the state: each batch is reduced to its latest version per
+    id and merged into the buckets it touches (latest ``ingested_at`` wins, so
+    a correction days later still replaces). Replaying a batch after a failure
+    gives the same table.
     """
+    from tokenledger.plans.storage import upsert_requests
+
     def upsert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {'.'.join(table.split('.')[:-1])}")
-        latest = latest_per_request(batch)
-        if spark.catalog.tableExists(table):
-            latest = merge_latest(spark.table(table), latest).checkpoint()
-        latest.write.mode("overwrite").saveAsTable(table)
+        upsert_requests(batch, table, buckets)
 
     return _start(stream.writeStream.foreachBatch(upsert), options, "request_dedupe")
 
