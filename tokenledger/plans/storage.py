@@ -11,9 +11,10 @@ from tokenledger.operators import advisor, ingest
 from tokenledger.operators.dedupe import BUCKET, DEFAULT_BUCKETS, latest_per_request, merge_latest, request_bucket
 from tokenledger.session import run_namespace
 from tokenledger.sources import landing
-from tokenledger.sources.tables import (conform_to, ensure_namespace, read_gateway_log, read_landing_lines, read_prompt_catalog,
-                                        register_external_table, replace_table, scan_catalog_table as scan_named,
-                                        scan_log_path as scan_path, table_path, verify_saved_table)
+from tokenledger.sources.tables import (conform_to, ensure_namespace, read_gateway_log, read_landing_lines,
+                                        read_prompt_catalog, register_external_table, replace_table,
+                                        scan_catalog_table as scan_named, scan_log_path as scan_path, table_path,
+                                        verify_saved_table)
 
 REQUEST_LOG_TABLE = "llm_request_logs"
 INSIGHTS_TABLE = "llm_optimization_insights"
@@ -50,19 +51,24 @@ def append_landing_lines(lines: DataFrame, log_table: str, quarantine_table: str
     spark = lines.sparkSession
     valid, quarantine = landing.parse_landing_lines(lines)
     for df, name in ((valid, log_table), (quarantine, quarantine_table)):
-        parts = name.split(".")
-        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {'.'.join(parts[:-1])}")
+        ensure_namespace(spark, name)
         df.write.format(fmt).mode("append").saveAsTable(name)
     return IngestTables(spark.table(log_table), spark.table(quarantine_table))
 
 
 def create_request_table(rows: DataFrame, table_name: str, buckets: int = DEFAULT_BUCKETS,
                          fmt: str = "parquet") -> DataFrame:
-    """Replace ``table_name`` with one current row per request, partitioned by request bucket."""
+    """Replace ``table_name`` with one current row per request, partitioned by request bucket.
+
+    Size ``buckets`` so that one bucket of the table is a comfortable file (about 1 GB);
+    an upsert rewrites whole buckets.
+    """
     latest = latest_per_request(rows).withColumn(BUCKET, request_bucket(buckets=buckets))
     spark = rows.sparkSession
     ensure_namespace(spark, table_name)
-    latest.write.format(fmt).mode("overwrite").partitionBy(BUCKET).saveAsTable(table_name)
+    # One write task per bucket, so each bucket folder gets one file per write.
+    (latest.repartition(BUCKET).write.format(fmt).mode("overwrite").partitionBy(BUCKET)
+     .saveAsTable(table_name))
     return current_requests(spark, table_name)
 
 
@@ -97,7 +103,7 @@ def upsert_requests(batch: DataFrame, table_name: str, buckets: int = DEFAULT_BU
         previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         try:
-            merged.select(*target.columns).write.mode("overwrite").insertInto(table_name)
+            merged.select(*target.columns).repartition(BUCKET).write.mode("overwrite").insertInto(table_name)
         finally:
             spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     return current_requests(spark, table_name)
