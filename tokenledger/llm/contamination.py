@@ -15,12 +15,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from tokenledger.llm.wordhash import ALNUM, flat, split_words
+from tokenledger.llm.wordhash import ALNUM, flat, in_slices, split_words
 
 #: Words of one suffix array: positions and ranks fit in 21 bits each, so that they sort as one integer.
 SHARD_WORDS = (1 << 21) - 1
 #: Characters of test text sent to the tasks at a time.
 BLOCK_CHARS = 16_000_000
+#: Corpus bytes searched at a time; about one suffix array.
+SLICE_BYTES = 10_000_000
 
 MATCHES = "array<struct<item_id:bigint,item_word:int,doc_word:int,n_words:int>>"
 _INT = pa.int32()
@@ -147,7 +149,7 @@ def _match_column(texts: pa.Array, test: TestText, window: int) -> pa.Array:
 def _matcher(sent, window: int):
     @F.arrow_udf(MATCHES)
     def matches(column: pa.Array) -> pa.Array:
-        return _match_column(column, sent.value, window)
+        return in_slices(column, SLICE_BYTES, lambda part: _match_column(part, sent.value, window))
 
     return matches
 

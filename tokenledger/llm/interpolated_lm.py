@@ -27,8 +27,11 @@ BLOCK_BYTES = 16_000_000
 BUCKETS = 16
 #: Steps per factor of ten in which held-out probabilities are counted for the learning of weights.
 STEPS = 8
+#: A pair's hash has so many bits more than the number of text bytes: fewer than one pair in 2 ** 16 shares its count.
+SPARE_BITS = 16
 _END = np.uint64(0x5851F42D4C957F2D)
 _SPAN = 12 * STEPS
+_FACTS = ["known", "tokens", "ends", "tokens1", "ends1"]
 
 
 class Grams(NamedTuple):
@@ -39,14 +42,15 @@ class Grams(NamedTuple):
     first: np.ndarray
 
 
-def grams(texts: pa.ChunkedArray | pa.Array) -> Grams:
+def grams(texts: pa.ChunkedArray | pa.Array, pair_bits: int) -> Grams:
     parts = [split_words(*flat(c), SPACED) for c in (texts.chunks if isinstance(texts, pa.ChunkedArray) else [texts])]
     count = np.concatenate([np.diff(p.first) for p in parts]) if parts else np.zeros(0, np.int64)
     tokens = np.full(int(count.sum()) + len(count), _END)
     words = np.concatenate([p.hashes for p in parts]) if parts else np.zeros(0, np.uint64)
     tokens[np.arange(len(words)) + np.repeat(np.arange(len(count)), count)] = words
     before = np.concatenate([[_END], tokens[:-1]])
-    return Grams(tokens, mix(before * np.uint64(0x9E3779B97F4A7C15) + tokens), np.concatenate([[0], np.cumsum(count + 1)]))
+    pairs = mix(before * np.uint64(0x9E3779B97F4A7C15) + tokens) >> np.uint64(64 - pair_bits)
+    return Grams(tokens, pairs, np.concatenate([[0], np.cumsum(count + 1)]))
 
 
 def pack_sorted(values: np.ndarray) -> bytes:
@@ -76,23 +80,25 @@ def unpack_counts(code: bytes, n: int) -> np.ndarray:
     return counts
 
 
-def _ranges(values: np.ndarray, owners: int) -> list[tuple[int, int]]:
-    edges = np.searchsorted(values, np.array([(i << 64) // owners for i in range(owners)], np.uint64)).tolist()
+def _ranges(values: np.ndarray, owners: int, bits: int) -> list[tuple[int, int]]:
+    edges = np.searchsorted(values, np.array([(i << bits) // owners for i in range(owners)], np.uint64)).tolist()
     return list(zip(edges, [*edges[1:], len(values)]))
 
 
-def _count_grams(rows: DataFrame, owners: int) -> DataFrame:
+def _count_grams(rows: DataFrame, owners: int, pair_bits: int) -> DataFrame:
     """Totals of each block's distinct tokens (``width`` 1) and pairs (2), per owner and in the block's order.
 
-    ``known`` is the number of different training tokens of an owner, on one of its rows.
+    One row of each owner also has its number of different training tokens (``known``), of tokens and of ends of
+    training texts, the latter two apart for the texts on which weights are learned (``tokens1``, ``ends1``).
     """
 
     def send(group: pa.Table) -> pa.Table:
-        found, part = grams(group.column("text")), group.column("part")[0].as_py()
+        found, part = grams(group.column("text"), pair_bits), group.column("part")[0].as_py()
         out = []
         for width, values in ((1, found.tokens), (2, found.pairs)):
+            bits = 64 if width == 1 else pair_bits
             keys, counts = np.unique(values, return_counts=True)
-            for owner, (a, b) in enumerate(_ranges(keys, owners)):
+            for owner, (a, b) in enumerate(_ranges(keys, owners, bits)):
                 if b > a:
                     out.append((owner * 2 + width - 1, *part.values(), b - a, pack_sorted(keys[a:b]), pack_counts(counts[a:b]) if part["role"] else b""))
         types = (pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.binary(), pa.binary())
@@ -105,6 +111,7 @@ def _count_grams(rows: DataFrame, owners: int) -> DataFrame:
         deleted = np.where(np.repeat(np.array(roles) == 1, sizes), counts, 0)
         order = np.argsort(keys)
         keys = keys[order]
+        end = keys == _END
         new = np.ones(len(keys), bool)
         new[1:] = keys[1:] != keys[:-1]
         at, place = np.flatnonzero(new), np.empty(len(keys), np.int64)
@@ -114,14 +121,16 @@ def _count_grams(rows: DataFrame, owners: int) -> DataFrame:
         edges = np.concatenate([[0], np.cumsum(sizes)])
         totals = [pack_counts(sums[place[a:b]]) for a, b in zip(edges, edges[1:])]
         less = [pack_counts(gone[place[a:b]]) if role == 1 else b"" for a, b, role in zip(edges, edges[1:], roles)]
-        known = np.zeros(len(sizes), np.int64)
-        known[0] = (sums > 0).sum() if group.column("owner")[0].as_py() % 2 == 0 else 0
+        facts = np.zeros((len(_FACTS), len(sizes)), np.int64)
+        if group.column("owner")[0].as_py() % 2 == 0:
+            facts[:, 0] = (sums > 0).sum(), sums.sum(), counts[order][end].sum(), gone.sum(), deleted[order][end].sum()
         return pa.table([group.column("owner"), group.column("role"), group.column("block"), group.column("n"), pa.array(totals, pa.binary()),
-                         pa.array(less, pa.binary()), pa.array(known)], ["owner", "role", "block", "n", "totals", "deleted", "known"])
+                         pa.array(less, pa.binary()), *map(pa.array, facts)], ["owner", "role", "block", "n", "totals", "deleted", *_FACTS])
 
     sent = rows.select(F.struct("role", "block").alias("part"), "text").groupBy("part").applyInArrow(
         send, "owner int, role int, block int, n long, keys binary, counts binary")
-    return sent.groupBy("owner").applyInArrow(total, "owner int, role int, block int, n long, totals binary, deleted binary, known long")
+    return sent.groupBy("owner").applyInArrow(
+        total, "owner int, role int, block int, n long, totals binary, deleted binary, " + ", ".join(f"{f} long" for f in _FACTS))
 
 
 def _look_up(found: Grams, answers: pa.Table, column: str) -> tuple[np.ndarray, np.ndarray]:
@@ -185,25 +194,22 @@ def score_texts(docs: DataFrame, text_column: str, role, block_bytes: int = BLOC
     total = docs.agg(F.sum(F.octet_length(text) + 8)).first()[0] or 0
     blocks = max(1, math.ceil(total / block_bytes))
     rows = rows.withColumn("block", F.pmod(F.xxhash64("row"), F.lit(blocks)).cast("int"))
-    answers = saved(_count_grams(rows, blocks))
-    known = answers.agg(F.sum("known")).first()[0] or 0
-    lengths = rows.groupBy("role").agg(F.sum(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")) + 1), F.count("*"))
-    tokens, ends = {0: 0, 1: 0, 2: 0}, {0: 0, 1: 0, 2: 0}
-    for r in lengths.toLocalIterator():
-        tokens[r[0]], ends[r[0]] = r[1], r[2]
-    n_train, uniform = tokens[1] + tokens[2], 1 / (known + 1)
+    pair_bits = min(64, max(total, 1).bit_length() + SPARE_BITS)
+    answers = saved(_count_grams(rows, blocks, pair_bits))
+    known, n_train, ends, tokens1, ends1 = (x or 0 for x in answers.agg(*[F.sum(f) for f in _FACTS]).first())
+    uniform = 1 / (known + 1)
 
     def held_out(key: tuple, group: pa.Table, counts: pa.Table) -> pa.Table:
-        found = grams(group.column("text"))
+        found = grams(group.column("text"), pair_bits)
         (word, pair), (less_word, less_pair) = _look_up(found, counts, "totals"), _look_up(found, counts, "deleted")
-        bucket, p2, p1 = _estimates(word - less_word, pair - less_pair, ends[2], tokens[2])
+        bucket, p2, p1 = _estimates(word - less_word, pair - less_pair, ends - ends1, n_train - tokens1)
         cell, n = np.unique((bucket * _SPAN + _step(p2)) * _SPAN + _step(p1), return_counts=True)
         return pa.table([cell, n], ["cell", "n"])
 
     def scored(key: tuple, group: pa.Table, counts: pa.Table) -> pa.Table:
-        found = grams(group.column("text"))
+        found = grams(group.column("text"), pair_bits)
         word, pair = _look_up(found, counts, "totals")
-        bucket, p2, p1 = _estimates(word, pair, ends[1] + ends[2], n_train)
+        bucket, p2, p1 = _estimates(word, pair, ends, n_train)
         w = weights[bucket]
         at, n = found.first[:-1], np.diff(found.first)
         base = np.log10((word + 0.5) / (n_train + 0.5 * (known + 1)))
@@ -224,8 +230,9 @@ def score_texts(docs: DataFrame, text_column: str, role, block_bytes: int = BLOC
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
-    """Per document: its scores by a model learned from the documents outside fold 1."""
+    """Per document: its scores by a model learned from the documents outside fold 1; weights come from one in 20 of them."""
     fold = F.pmod(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")), F.lit(5))
-    role = F.when(fold == 1, 0).when(fold == 2, 1).otherwise(2)
+    learn = F.pmod(F.xxhash64("doc_id", "text"), F.lit(20)) == 0
+    role = F.when(fold == 1, 0).when(learn, 1).otherwise(2)
     out = score_texts(docs.select("doc_id", "text", (fold == 1).alias("held_out")), "text", role)
     return out.drop("text")

@@ -14,13 +14,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from tokenledger.llm.wordhash import LETTERS, chunks, flat, split_words
+from tokenledger.llm.wordhash import LETTERS, chunks, flat, in_slices, split_words
 
 #: Most labelled documents that the model is counted on; whole documents, drawn by the hash of their text.
 TRAINING_DOCUMENTS = 20_000
 #: Log-probability that a change of language costs.
 SWITCH_PENALTY = 12.0
 BUCKETS = 1 << 15
+#: Text bytes decoded at a time.
+SLICE_BYTES = 16_000_000
 
 #: First code point of each range of a script, and the script; unlisted letters are "other".
 SCRIPT_RANGES = [
@@ -199,7 +201,7 @@ def _span_column(column: pa.Array, model: LanguageModel, penalty: float) -> pa.A
 def _labeller(sent, penalty: float):
     @F.arrow_udf(SPANS)
     def spans(column: pa.Array) -> pa.Array:
-        return _span_column(column, sent.value, penalty)
+        return in_slices(column, SLICE_BYTES, lambda part: _span_column(part, sent.value, penalty))
 
     return spans
 

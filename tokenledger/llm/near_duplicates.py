@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from tokenledger.llm.numbering import saved
 from tokenledger.llm.similarity import distinct_sets, shared_buckets, similar_texts
-from tokenledger.llm.wordhash import ALNUM, flat, mix, shingles, split_words
+from tokenledger.llm.wordhash import ALNUM, flat, in_slices, mix, shingles, split_words
 
 WORDS, THRESHOLD = 5, 0.8
 TARGET_RECALL = 0.995
@@ -24,6 +24,8 @@ TARGET_RECALL = 0.995
 BRANCHES, DEPTH, BUCKET_ROWS = 2.0, 3, 64
 #: Paths draw from a sample of about this many shingles per text, the same ones in similar texts.
 POOL = 96
+#: Text bytes whose paths are drawn at a time.
+SLICE_BYTES = 1_000_000
 
 
 def runs_needed(threshold: float = THRESHOLD, recall: float = TARGET_RECALL) -> int:
@@ -72,7 +74,7 @@ def _path_column(runs: int):
 
     @F.arrow_udf("struct<" + ",".join(f"d{i}:{nodes}" for i in range(DEPTH)) + ">")
     def column(texts: pa.Array) -> pa.Array:
-        return paths(texts, runs)
+        return in_slices(texts, SLICE_BYTES, lambda part: paths(part, runs))
 
     return column
 

@@ -7,6 +7,7 @@ lower-case ASCII letters can share a value. Two words that differ collide with p
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -68,6 +69,17 @@ def flat(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[at[0]:at[-1]], at - at[0]
 
 
+def in_slices(texts: pa.Array, size: int, work: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """``work`` on slices of about ``size`` bytes of text, joined: bounds memory whatever the batch holds."""
+    edges = flat(texts)[1]
+    out, lo = [], 0
+    while lo < len(texts):
+        hi = max(lo + 1, int(np.searchsorted(edges, edges[lo] + size, side="right")) - 1)
+        out.append(work(texts[lo:hi]))
+        lo = hi
+    return pa.concat_arrays(out) if out else work(texts)
+
+
 _powers: dict[str, np.ndarray] = {}
 
 
