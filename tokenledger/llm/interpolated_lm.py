@@ -27,8 +27,8 @@ BLOCK_BYTES = 16_000_000
 BUCKETS = 16
 #: Steps per factor of ten in which held-out probabilities are counted for the learning of weights.
 STEPS = 8
-#: A pair's hash has so many bits more than the number of text bytes: fewer than one pair in 2 ** 16 shares its count.
-SPARE_BITS = 16
+#: A pair's hash has so many bits more than the number of text bytes: at most one pair in 2 ** 10 shares its count, far fewer in practice.
+SPARE_BITS = 10
 _END = np.uint64(0x5851F42D4C957F2D)
 _SPAN = 12 * STEPS
 _FACTS = ["known", "tokens", "ends", "tokens1", "ends1"]
@@ -180,7 +180,7 @@ def _step(p: np.ndarray) -> np.ndarray:
 
 
 def score_texts(docs: DataFrame, text_column: str, role, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """``docs`` with token counts and log10 probabilities under a model of its training rows.
+    """``docs`` without its text, but with token counts and log10 probabilities under a model of its training rows.
 
     ``role`` gives 0 for rows that are only scored, 1 for training rows on which weights are learned, 2 for the
     other training rows. Adds ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``,
@@ -190,10 +190,10 @@ def score_texts(docs: DataFrame, text_column: str, role, block_bytes: int = BLOC
     names = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
     docs = docs.drop(*names)
     text = F.coalesce(F.col(text_column), F.lit(""))
-    rows = docs.select(F.struct(*docs.columns).alias("row"), text.alias("text"), role.cast("int").alias("role"))
+    rows = docs.select(F.struct(*[c for c in docs.columns if c != text_column]).alias("row"), text.alias("text"), role.cast("int").alias("role"))
     total = docs.agg(F.sum(F.octet_length(text) + 8)).first()[0] or 0
     blocks = max(1, math.ceil(total / block_bytes))
-    rows = rows.withColumn("block", F.pmod(F.xxhash64("row"), F.lit(blocks)).cast("int"))
+    rows = rows.withColumn("block", F.pmod(F.xxhash64("row", "text"), F.lit(blocks)).cast("int"))
     pair_bits = min(64, max(total, 1).bit_length() + SPARE_BITS)
     answers = saved(_count_grams(rows, blocks, pair_bits))
     known, n_train, ends, tokens1, ends1 = (x or 0 for x in answers.agg(*[F.sum(f) for f in _FACTS]).first())
@@ -234,5 +234,4 @@ def score_documents(docs: DataFrame) -> DataFrame:
     fold = F.pmod(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")), F.lit(5))
     learn = F.pmod(F.xxhash64("doc_id", "text"), F.lit(20)) == 0
     role = F.when(fold == 1, 0).when(learn, 1).otherwise(2)
-    out = score_texts(docs.select("doc_id", "text", (fold == 1).alias("held_out")), "text", role)
-    return out.drop("text")
+    return score_texts(docs.select("doc_id", "text", (fold == 1).alias("held_out")), "text", role)
