@@ -79,8 +79,8 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
     lines = docs.select(F.col(id_column).alias("doc"), F.posexplode(F.split(F.col(text_column), "\n", -1)).alias("line_no", "line")).where("line <> ''")
     lines = lines.withColumn("id", F.xxhash64("line"))
     keys = F.arrow_udf(_keys, "array<long>")
-    rows = saved(lines.select("doc", "line_no", "id", F.octet_length("line").cast("bigint").alias("bytes"), keys("line").alias("keys")))
-    distinct = saved(rows.groupBy("id").agg(F.min(F.struct("doc", "line_no")).alias("at"), F.count("*").alias("n"),
+    signed = lines.select("doc", "line_no", "id", F.octet_length("line").cast("bigint").alias("bytes"), keys("line").alias("keys"))
+    distinct = saved(signed.groupBy("id").agg(F.min(F.struct("doc", "line_no")).alias("at"), F.count("*").alias("n"),
                                             F.first("bytes").alias("bytes"), F.first("keys").alias("keys")))
     buckets = distinct.select("id", "bytes", F.explode("keys").alias("key"))
     shared = shared_buckets(buckets)
@@ -89,7 +89,7 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
     found = saved(similar_texts(texts, shared, run_sets, THRESHOLD))
     classes = distinct.join(found, "id", "left").where("n > 1 or root is not null").select("id", "at", F.coalesce("root", "id").alias("root"))
     keep = classes.groupBy("root").agg(F.min("at").alias("keep"))
-    repeats = rows.select("doc", "line_no", "id").join(classes.join(keep, "root").select("id", "keep"), "id")
+    repeats = lines.select("doc", "line_no", "id").join(classes.join(keep, "root").select("id", "keep"), "id")
     other = ~(F.col("doc").eqNullSafe(F.col("keep.doc")) & (F.col("line_no") == F.col("keep.line_no")))
     return repeats.where(other).select(F.col("doc").alias("id"), "line_no", "keep")
 

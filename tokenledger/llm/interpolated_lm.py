@@ -12,6 +12,7 @@ words and pairs, sorted and with counts, to the owners of their hash ranges, and
 from __future__ import annotations
 
 import math
+import zlib
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +23,7 @@ from tokenledger.llm.numbering import saved
 from tokenledger.llm.wordhash import SPACED, flat, mix, split_words
 
 #: Text bytes per block, and per owner of a range of hashes.
-BLOCK_BYTES = 16_000_000
+BLOCK_BYTES = 20_000_000
 #: Context frequencies share weights by their power of two, up to this one.
 BUCKETS = 16
 #: Steps per factor of ten in which held-out probabilities are counted for the learning of weights.
@@ -69,12 +70,13 @@ def unpack_sorted(code: bytes) -> np.ndarray:
 
 
 def pack_counts(counts: np.ndarray) -> bytes:
-    """One byte for a count below 255; the others follow in full."""
+    """One byte for a count below 255; the others follow in full. Most counts are small, so they compress well."""
     large = counts[counts >= 255].astype(np.int64)
-    return np.minimum(counts, 255).astype(np.uint8).tobytes() + large.tobytes()
+    return zlib.compress(np.minimum(counts, 255).astype(np.uint8).tobytes() + large.tobytes(), 1)
 
 
 def unpack_counts(code: bytes, n: int) -> np.ndarray:
+    code = zlib.decompress(code)
     counts = np.frombuffer(code, np.uint8, n).astype(np.int64)
     counts[counts == 255] = np.frombuffer(code, np.int64, offset=n) if len(code) > n else 0
     return counts

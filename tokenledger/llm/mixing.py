@@ -82,7 +82,8 @@ def mix_sources(docs: DataFrame, share: float = 1.5, weights: tuple = (5, 2, 1),
     passes = passes.where("quota > 0").withColumns({
         "short": F.col("blocks") * length - F.col("source_size"), "short_at": _permuted(F.col("blocks") - 1, F.col("blocks"), key, inverse=True)})
     slots = passes.withColumn("start", F.explode(F.expr(f"sequence(0L, least(blocks - 1, (quota + short) div {block_words}), {SPREAD}L)")))
-    slots = slots.repartition("source", "pass_no", "start")
+    # As many partitions as asked for: a row here is small, but spreads out to thousands of slots.
+    slots = slots.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "source", "pass_no", "start")
     slots = slots.withColumn("slot", F.explode(F.expr(f"sequence(start, least(blocks - 1, (quota + short) div {block_words}, start + {SPREAD - 1}))")))
     before = F.col("slot") * length - F.when(F.col("short_at") < F.col("slot"), F.col("short")).otherwise(0)
     full = length - F.when(F.col("short_at") == F.col("slot"), F.col("short")).otherwise(0)
@@ -95,7 +96,7 @@ def mix_sources(docs: DataFrame, share: float = 1.5, weights: tuple = (5, 2, 1),
     last = F.col("before") + F.col("size") - 1
     parts = rows.where("size > 0").select(
         "row_key", "source", "before", "size", F.explode(F.sequence(F.expr(f"before div {block_words}"), F.floor(last / length))).alias("block"))
-    joined = parts.join(slots, same(parts, slots, ["source", "block"]))
+    joined = parts.join(slots.hint("merge"), same(parts, slots, ["source", "block"]))
     first = F.greatest(F.col("before"), parts.block * length)
     end = F.least(F.col("before") + F.col("size"), parts.block * length + F.col("take"))
     spans = joined.select("row_key", "shard", "pass_no", (first - F.col("before")).alias("first_word"), (end - first).alias("words")).where("words > 0")

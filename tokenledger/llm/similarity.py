@@ -84,7 +84,7 @@ def shared_buckets(buckets: DataFrame) -> DataFrame:
     ``buckets`` has ``key``, ``id`` and the text's ``bytes``. Of buckets with equal members one is kept.
     """
     named = buckets.groupBy("key").agg(
-        F.count("*").alias("n"), F.sum("bytes").alias("total"), F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("members"))
+        F.count("*").alias("n"), F.sum("bytes").alias("total"), F.bit_xor(F.xxhash64("id")).alias("members"))
     named = named.where("n > 1").groupBy("n", "members").agg(F.min("key").alias("key"), F.first("total").alias("total"))
     blocks = F.greatest(F.lit(1), F.ceil(F.col("n") / TILE_ROWS), F.ceil(F.col("total") / TILE_BYTES)).cast("int")
     kept = buckets.join(named.select("key", blocks.alias("blocks")), "key")
