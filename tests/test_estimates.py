@@ -41,7 +41,7 @@ def test_heavy_hitters_against_exact_counts(spark, folder):
     log = read_gateway_log(spark, folder).repartition(6)
     exact = {r.data_user_id: r["count"] for r in log.filter("data_user_id is not null").groupBy("data_user_id").count().collect()}
     n = sum(exact.values())
-    got = {r.data_user_id: r.row_estimate for r in sketches.heavy_hitters(log, "data_user_id", 0.01, k=250).collect()}
+    got = {r.data_user_id: r.row_estimate for r in sketches.heavy_hitters(log, "data_user_id", 0.01).collect()}
     for user, count in exact.items():
         if count > 0.01 * n:
             assert user in got
@@ -55,7 +55,7 @@ def test_heavy_hitters_find_a_dominant_key(spark):
     # Made-up log: one account sends a third of the requests.
     rows = [dict(user_id="hot" if i % 3 == 0 else f"user{i}") for i in range(3000)]
     log = gateway_rows(spark, rows).repartition(4)
-    got = {r.data_user_id: r.row_estimate for r in sketches.heavy_hitters(log, "data_user_id", 0.01, k=20).collect()}
+    got = {r.data_user_id: r.row_estimate for r in sketches.heavy_hitters(log, "data_user_id", 0.01, tracked=1000).collect()}
     assert set(got) == {"hot"} and abs(got["hot"] - 1000) <= 15
 
 

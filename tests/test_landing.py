@@ -15,6 +15,11 @@ LINES = [
     ('{"data":{"request_id":5', "not_json"),
     ("2026-03-04T10:00:00 ERROR upstream closed connection", "not_json"),
     ("[1, 2]", "not_json"),
+    ((GOOD % "") + " trailing text", "not_json"),
+    ((GOOD % "") + (GOOD % ""), "not_json"),
+    ((GOOD % "") + "," + (GOOD % ""), "not_json"),
+    ((GOOD % "") + "}", "not_json"),
+    ((GOOD % "").replace('"input_tokens":3', '"input_tokens":3.5'), "wrong_type"),
     ('{"schema_version":2}', "no_data"),
     ('{"data":"text"}', "no_data"),
     ((GOOD % "").replace('"model":"m",', ""), "missing_field"),
@@ -24,6 +29,7 @@ LINES = [
     (GOOD % "", None),
     (GOOD % ',"status":200,"latency_ms":"9","unknown":1', None),
     (GOOD % ',"query_text":"caf\\u00e9","prompt_id":12', None),
+    ("\n\t" + (GOOD % ',"latency_ms":81.0').replace('"input_tokens":3', '"input_tokens":3.0'), None),
 ]
 
 
@@ -42,8 +48,9 @@ def test_valid_records_are_flattened(spark):
     valid, quarantine = landing.parse_landing_lines(lines_frame(spark))
     rows = sorted(valid.collect(), key=lambda r: r.ingested_at)
     assert valid.columns == schemas.GATEWAY_LOG.fieldNames()
-    assert len(rows) == 3 and quarantine.count() == len(LINES) - 3
-    first, wrong_optional, escaped = rows
+    assert len(rows) == 4 and quarantine.count() == len(LINES) - 4
+    first, wrong_optional, escaped, decimals = rows
+    assert (decimals.data_input_tokens, decimals.data_latency_ms) == (3, 81)
     assert (first.data_request_id, first.data_cost, first.data_input_tokens, first.data_response_text) == (5, 0.001, 3, None)
     assert (wrong_optional.data_status, wrong_optional.data_latency_ms) == (None, None)
     assert (escaped.data_query_text, escaped.data_prompt_id) == ("café", 12)

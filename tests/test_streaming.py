@@ -17,7 +17,7 @@ from tokenledger.operators.dedupe import latest_per_request
 from tokenledger.operators import profile
 from tokenledger.sources import landing
 from tokenledger.sources.tables import read_gateway_log, read_landing_lines, read_prompt_catalog
-from tokenledger.streaming import log_streams as ls
+from tokenledger.streaming import jobs as stream_jobs, log_streams as ls
 
 CHUNKS = 4
 
@@ -119,3 +119,12 @@ def test_hourly_spend_closes_hours_behind_the_watermark(spark, sf001, run):
     joined = out.join(batch.withColumnRenamed("row_count", "all_rows"), ["hour_start", "model"])
     assert joined.count() == out.count()
     assert joined.filter("row_count > all_rows").count() == 0
+
+
+def test_streams_read_a_table_of_several_files(spark, tmp_path):
+    from support import data_dir
+
+    source = data_dir("sf0.001")
+    spark.read.parquet(f"{source}/gateway_log.parquet").repartition(3).write.parquet(f"{tmp_path}/gateway_log.parquet")
+    rows = lambda folder: sorted(map(str, stream_jobs.stream_cost_by_model(spark, str(folder)).selectExpr("model", "round(total_cost, 6)").collect()))
+    assert rows(tmp_path) == rows(source) != []

@@ -58,6 +58,8 @@ def exact_percentiles(df: DataFrame, value: str, qs: dict[str, float],
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = counted.repartitionByRange(n_parts, "_v").withColumn("_pid", F.spark_partition_id())
+    # The ranges are read twice below and must be the same both times.
+    ranged = ranged.checkpoint()
     # Offsets: one row per range partition, so this window is bounded by the partition count.
     part_totals = ranged.groupBy("_pid").agg(F.sum("_c").alias("_part_n"))
     offsets = part_totals.select(

@@ -1,17 +1,14 @@
 """Bounded-memory estimates: quantiles, distinct counts and heavy hitters.
 
 Quantiles use Spark's Greenwald-Khanna sketch (``percentile_approx``),
-distinct counts its HyperLogLog++ (``approx_count_distinct``). Heavy hitters
-use mergeable Misra-Gries summaries: each partition keeps at most ``k``
-counters, and the summed partition summaries undercount any key by at most
-N / (k + 1).
+distinct counts its HyperLogLog++ (``approx_count_distinct``), heavy hitters its
+frequent-items sketch (``approx_top_k``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
 from tokenledger.functions.values import clean_double
@@ -42,36 +39,14 @@ def approx_distinct_users_by_model(raw: DataFrame, rsd: float = DISTINCT_RSD) ->
         F.approx_count_distinct("data_user_id", rsd).cast("long").alias("users_estimate"))
 
 
-def _misra_gries(k: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict = {}
-        seen = 0
-        for batch in batches:
-            keys = batch["key"]
-            seen += len(keys)
-            for key, n in keys.value_counts().items():
-                counters[key] = counters.get(key, 0) + int(n)
-            if len(counters) > k:
-                # Merge step: subtract the (k+1)-th largest count, keep what stays positive.
-                cut = sorted(counters.values(), reverse=True)[k]
-                counters = {key: n - cut for key, n in counters.items() if n > cut}
-        yield pd.DataFrame({"key": list(counters.keys()) + [None],
-                            "count": list(counters.values()) + [0],
-                            "seen": [0] * len(counters) + [seen]})
-    return summarize
+def heavy_hitters(df: DataFrame, key: str, share: float = 0.01, tracked: int = 10_000) -> DataFrame:
+    """Keys on more than ``share`` of non-null rows, with estimated counts.
 
-
-def heavy_hitters(df: DataFrame, key: str, share: float = 0.01, k: int = 1000) -> DataFrame:
-    """Keys on more than ``share`` of non-null rows, with counts that undercount by at most N/(k+1).
-
-    A key is reported when its estimate reaches ``share * N - N/(k+1)``, so
-    every key above the share is reported and none below
-    ``share * N - N/(k+1)`` is.
+    The sketch keeps ``tracked`` counters. Its estimates are never below the true count and exceed it by a few
+    rows in ``tracked`` at most, so every key above the share is reported.
     """
     keys = df.select(F.col(key).cast("string").alias("key")).filter(F.col("key").isNotNull())
-    summaries = keys.mapInPandas(_misra_gries(k), "key string, count long, seen long")
-    totals = summaries.agg(F.sum("seen").alias("_n"))
-    merged = summaries.filter(F.col("key").isNotNull()).groupBy("key").agg(F.sum("count").alias("row_estimate"))
-    threshold = F.col("_n") * F.lit(float(share)) - F.col("_n") / F.lit(float(k + 1))
-    return (merged.crossJoin(totals).filter(F.col("row_estimate") >= threshold)
-            .select(F.col("key").alias(key), F.col("row_estimate").cast("long")))
+    top = min(tracked, 2 * math.ceil(1 / share))
+    found = keys.agg(F.count(F.lit(1)).alias("_n"), F.expr(f"approx_top_k(key, {top}, {tracked})").alias("_top"))
+    return (found.select("_n", F.explode("_top").alias("_t")).filter(F.col("_t.count") >= F.col("_n") * F.lit(float(share)))
+            .select(F.col("_t.item").alias(key), F.col("_t.count").cast("long").alias("row_estimate")))

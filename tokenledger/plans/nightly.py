@@ -54,8 +54,8 @@ def run_nightly_usage_job(raw: DataFrame, catalog: DataFrame, namespace: str, se
     stats = advisor.category_model_stats_of_log(saved).checkpoint()
     opportunities = save_insights(advisor.swap_opportunities(stats), f"{namespace}.{insights_table}", fmt)
     total = saved.agg(sum_or_zero(clean_double("cost")).alias("total_cost"))
-    savings = advisor.savings_summary(opportunities, total)
-    verification = verify_saved_table(spark, f"{namespace}.{log_table}")
+    savings = replace_table(advisor.savings_summary(opportunities, total), f"{namespace}.llm_savings_summary", fmt)
+    verification = replace_table(verify_saved_table(spark, f"{namespace}.{log_table}"), f"{namespace}.request_log_verification", fmt)
     return NightlyResult(saved, quarantine, metrics, efficiency, opportunities, savings, verification)
 
 

@@ -194,6 +194,11 @@ def log_contract_violations(spark, data_dir):
     return ingest.contract_violations(_log(spark, data_dir))
 
 
+def quarantine_sample_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed line that cannot be ingested, with its reason and content."""
+    return landing.quarantined_lines(spark.read.parquet(f"{data_dir}/gateway_log_json.parquet"))
+
+
 def json_quarantine_profile(spark, data_dir):
     return landing.quarantine_profile(read_landing_lines(spark, data_dir))
 
@@ -275,7 +280,7 @@ def approx_distinct_users_by_model(spark, data_dir):
 
 
 def approx_heavy_users(spark, data_dir):
-    hitters = sketches.heavy_hitters(_log(spark, data_dir), "data_user_id", share=0.01, k=1000)
+    hitters = sketches.heavy_hitters(_log(spark, data_dir), "data_user_id", share=0.01)
     return hitters.withColumnRenamed("data_user_id", "user_id")
 
 

@@ -56,6 +56,10 @@ def append_landing_lines(lines: DataFrame, log_table: str, quarantine_table: str
     return IngestTables(spark.table(log_table), spark.table(quarantine_table))
 
 
+#: Table property with the number of buckets that a request table was made with.
+BUCKETS_PROPERTY = "request.buckets"
+
+
 def create_request_table(rows: DataFrame, table_name: str, buckets: int = DEFAULT_BUCKETS,
                          fmt: str = "parquet") -> DataFrame:
     """Replace ``table_name`` with one current row per request, partitioned by request bucket.
@@ -66,9 +70,10 @@ def create_request_table(rows: DataFrame, table_name: str, buckets: int = DEFAUL
     latest = latest_per_request(rows).withColumn(BUCKET, request_bucket(buckets=buckets))
     spark = rows.sparkSession
     ensure_namespace(spark, table_name)
-    # One write task per bucket, so each bucket folder gets one file per write.
-    (latest.repartition(BUCKET).write.format(fmt).mode("overwrite").partitionBy(BUCKET)
+    # Rebalancing gathers a bucket's rows, yet lets adaptive execution split a large bucket over several tasks.
+    (latest.hint("rebalance", BUCKET).write.format(fmt).mode("overwrite").partitionBy(BUCKET)
      .saveAsTable(table_name))
+    spark.sql(f"ALTER TABLE {table_name} SET TBLPROPERTIES ('{BUCKETS_PROPERTY}' = '{buckets}')")
     return current_requests(spark, table_name)
 
 
@@ -85,11 +90,14 @@ def upsert_requests(batch: DataFrame, table_name: str, buckets: int = DEFAULT_BU
     (dynamic partition overwrite), so an upsert costs the touched buckets, not
     the whole table. The merged rows are checkpointed to the shared folder
     first, which cuts their lineage from the files being replaced. Rerunning
-    the same batch leaves the table unchanged. A missing table is created.
+    the same batch leaves the table unchanged. A missing table is created with
+    ``buckets`` buckets; an existing one keeps the number it was made with.
     """
     spark = batch.sparkSession
     if not spark.catalog.tableExists(table_name):
         return create_request_table(batch, table_name, buckets, fmt)
+    stored = spark.sql(f"SHOW TBLPROPERTIES {table_name}").where(F.col("key") == BUCKETS_PROPERTY).first()
+    buckets = int(stored.value) if stored else buckets
     target = spark.table(table_name)
     data_cols = [c for c in target.columns if c != BUCKET]
     latest = (latest_per_request(batch.select(*data_cols))
@@ -103,7 +111,7 @@ def upsert_requests(batch: DataFrame, table_name: str, buckets: int = DEFAULT_BU
         previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         try:
-            merged.select(*target.columns).repartition(BUCKET).write.mode("overwrite").insertInto(table_name)
+            merged.select(*target.columns).hint("rebalance", BUCKET).write.mode("overwrite").insertInto(table_name)
         finally:
             spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     return current_requests(spark, table_name)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,16 +36,11 @@ def build_session(master: str | None = None, app_name: str = "tokenledger",
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``, also set as the checkpoint dir.
 
-    On a cluster the setting must name storage every executor can reach. Only a
-    local session without the setting gets a private temporary folder.
+    The setting must name storage that every executor can reach.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
-        root = tempfile.mkdtemp(prefix="tokenledger-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        raise ValueError("start the session with spark.checkpoint.dir set to a folder shared by the cluster")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -23,6 +23,15 @@ def _kind_matches(kind: str, type_name: Column) -> Column:
     return type_name == "STRING"
 
 
+def _fits(name: str, dtype, kind: str) -> Column:
+    """The field has the right JSON type and a value that its column holds exactly; 3.0 is an integer."""
+    value, type_name = _typed_value(name, dtype), F.col(f"_kind_{name}")
+    if kind != "integer":
+        return _kind_matches(kind, type_name) & value.isNotNull()
+    whole = F.expr(f"try_variant_get(_record, '$.data.{name}', 'double')") == value.cast("double")
+    return value.isNotNull() & (type_name.isin(INTEGER_KINDS) | (_kind_matches("number", type_name) & whole))
+
+
 def _typed_value(name: str, dtype) -> Column:
     return F.expr(f"try_variant_get(_record, '$.data.{name}', '{dtype.simpleString()}')")
 
@@ -44,7 +53,10 @@ def with_record(lines: DataFrame, payload: str = "payload") -> DataFrame:
              for name, _, _, _ in schemas.RECORD_FIELDS]
     df = lines.select(
         "*", F.expr(parsed).alias("_record"),
+        F.expr(f"schema_of_variant({parsed})").alias("_kind_record"),
         F.expr(f"schema_of_variant(variant_get({parsed}, '$.data'))").alias("_kind_data"),
+        # The parser stops after the first value. Only exactly one complete value is valid both in a list and in an object.
+        F.expr(f"try_parse_json('[' || {payload} || ']') IS NOT NULL AND try_parse_json('{{\"v\":' || {payload} || '}}') IS NOT NULL").alias("_whole"),
         *kinds, F.rand(0).alias("_parse_barrier"))
     missing = F.lit(False)
     wrong = F.lit(False)
@@ -53,12 +65,9 @@ def with_record(lines: DataFrame, payload: str = "payload") -> DataFrame:
             continue
         type_name = F.col(f"_kind_{name}")
         missing = missing | type_name.isNull() | (type_name == "VOID")
-        # A matching kind whose value does not fit the column type (an id too
-        # large for BIGINT, a token count too large for INT) is also wrong.
-        fits = _kind_matches(kind, type_name) & _typed_value(name, dtype).isNotNull()
-        wrong = wrong | ~fits
-    # A payload that parses and starts with "{" is a JSON object.
-    is_object = F.col("_record").isNotNull() & F.ltrim(text).startswith("{")
+        # A value too large for its column is also wrong.
+        wrong = wrong | ~F.coalesce(_fits(name, dtype, kind), F.lit(False))
+    is_object = F.coalesce(F.col("_whole") & F.col("_kind_record").startswith("OBJECT"), F.lit(False))
     reason = (F.when(text.isNull() | text.rlike(r"^\s*\z"), "empty")
               .when(~is_object, "not_json")
               .when(~F.coalesce(F.col("_kind_data").startswith("OBJECT"), F.lit(False)), "no_data")
@@ -78,7 +87,7 @@ def flatten_records(parsed: DataFrame, file_path: str = "file_path",
     for name, dtype, kind, required in schemas.RECORD_FIELDS:
         value = _typed_value(name, dtype)
         if not required:
-            value = F.when(_kind_matches(kind, F.col(f"_kind_{name}")), value)
+            value = F.when(_fits(name, dtype, kind), value)
         columns.append(value.cast(dtype).alias(f"data_{name}"))
     return parsed.select(
         *columns,
@@ -96,6 +105,12 @@ def parse_landing_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, quarantine
 
 
+def quarantined_lines(lines: DataFrame) -> DataFrame:
+    """Every line that cannot be ingested, as landed, with the first reason it fails."""
+    return _where(with_record(lines), F.col("reason").isNotNull()).select(
+        "line_id", "reason", "file_path", "line_no", "landed_at", "payload")
+
+
 def quarantine_profile(lines: DataFrame) -> DataFrame:
     """Lines that cannot be ingested, counted by the first reason they fail."""
     return (_where(with_record(lines), F.col("reason").isNotNull())

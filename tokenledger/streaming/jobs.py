@@ -21,7 +21,7 @@ def _options(spark: SparkSession, name: str) -> tuple[ls.StreamOptions, str]:
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ls.gateway_log_stream(spark, data_dir, pattern="gateway_log.parquet")
+    return ls.gateway_log_stream(spark, f"{data_dir}/gateway_log.parquet", pattern=None)
 
 
 def stream_cost_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ def stream_late_row_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_log_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     options, folder = _options(spark, "landing_ingest")
-    lines = ls.landing_line_stream(spark, data_dir, pattern="gateway_log_json.parquet")
+    lines = ls.landing_line_stream(spark, f"{data_dir}/gateway_log_json.parquet", pattern=None)
     ls.stream_landing_ingest(lines, options, f"{folder}/records", f"{folder}/quarantine")
     return spark.read.parquet(f"{folder}/records")
 

@@ -46,21 +46,29 @@ def _start(writer, options: StreamOptions, name: str) -> StreamingQuery:
     return query
 
 
-def file_stream(spark: SparkSession, folder: str, schema, pattern: str,
+def file_stream(spark: SparkSession, folder: str, schema, pattern: str | None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet files arriving in ``folder`` whose names match ``pattern``, oldest first."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """Parquet files arriving in ``folder`` whose names match ``pattern``, oldest first.
+
+    Without a pattern ``folder`` is a table: a single file, or a folder of files.
+    """
+    reader = spark.readStream.schema(schema)
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
+    else:
+        # A stream's path must be a folder or a glob; this glob matches just the table.
+        folder = f"{folder[:-1]}[{folder[-1]}]"
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
 
 
-def gateway_log_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
+def gateway_log_stream(spark: SparkSession, folder: str, pattern: str | None = "*.parquet",
                        max_files_per_trigger: int | None = None) -> DataFrame:
     return file_stream(spark, folder, schemas.GATEWAY_LOG, pattern, max_files_per_trigger)
 
 
-def landing_line_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
+def landing_line_stream(spark: SparkSession, folder: str, pattern: str | None = "*.parquet",
                         max_files_per_trigger: int | None = None) -> DataFrame:
     return file_stream(spark, folder, schemas.GATEWAY_LOG_JSON, pattern, max_files_per_trigger)
 
