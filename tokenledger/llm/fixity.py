@@ -62,7 +62,8 @@ def audit_replicas(primary: DataFrame, replica: DataFrame) -> DataFrame:
             suspect = saved(_differing(*below))
     left, right = [x.groupBy("file", "offset").agg(F.array_join(F.array_sort(F.collect_list("hash")), ",").alias(f"{name}_hash"))
                    for x, name in zip(below, ("primary", "replica"))]
-    joined = left.join(right, left["file"].eqNullSafe(right["file"]) & (left["offset"] == right["offset"]), "full")
+    right = right.toDF("other_file", "other_offset", "replica_hash")
+    joined = left.join(right, F.col("file").eqNullSafe(F.col("other_file")) & (F.col("offset") == F.col("other_offset")), "full")
     problem = F.when(F.col("replica_hash").isNull(), "missing").when(F.col("primary_hash").isNull(), "extra").otherwise("changed")
     return joined.where(~F.col("primary_hash").eqNullSafe(F.col("replica_hash"))).select(
-        F.coalesce(left["file"], right["file"]).alias("file"), F.coalesce(left["offset"], right["offset"]).alias("offset"), problem.alias("problem"), "primary_hash", "replica_hash")
+        F.coalesce("file", "other_file").alias("file"), F.coalesce("offset", "other_offset").alias("offset"), problem.alias("problem"), "primary_hash", "replica_hash")
