@@ -118,7 +118,7 @@ def fit_languages(labelled: DataFrame, text_column: str = "text", lang_column: s
                                               "scripts": [s.tobytes() for _, s in sums.values()]})
 
     grams, scripts = {}, {}
-    for row in drawn.coalesce(16).mapInArrow(count, "lang string, grams binary, scripts binary").toLocalIterator():
+    for row in drawn.coalesce(16).mapInArrow(count, "lang string, grams binary, scripts binary").collect():
         grams[row.lang] = grams.get(row.lang, 0) + np.frombuffer(row.grams, np.int64)
         scripts[row.lang] = scripts.get(row.lang, 0) + np.frombuffer(row.scripts, np.int64)
     languages = sorted(grams)

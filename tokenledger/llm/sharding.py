@@ -64,7 +64,7 @@ def _cuts(rows: DataFrame, leaves: dict[int, int], n_dimensions: int, size: str)
         bins = bins.withColumn("goal", F.coalesce("left", F.col("total") * F.col("share")))
         reached = (F.col("below") <= F.col("goal")) & ((F.col("goal") < F.col("below") + F.col("w")) | (F.col("below") + F.col("w") >= F.col("total")))
         best: dict = {}
-        for r in bins.where(reached).toLocalIterator():
+        for r in bins.where(reached).collect():  # about one row per node and dimension
             if r.node not in best or (r.width, -r.dim, -r.bin) > (best[r.node].width, -best[r.node].dim, -best[r.node].bin):
                 best[r.node] = r
         for node, r in best.items():
