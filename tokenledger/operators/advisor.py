@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from tokenledger import schemas
+from tokenledger.functions.timestamps import parse_request_time
 from tokenledger.functions.values import clean_double, safe_div, total_tokens
 from tokenledger.operators.lookup import catalog_labels, join_checked
 
@@ -20,6 +21,9 @@ from tokenledger.operators.lookup import catalog_labels, join_checked
 MIN_COST_GAP = 0.005
 QUALITY_TOLERANCE = 0.3
 
+# First instant of the requests that advice is tested on.
+BACKTEST_CUTOFF = "2026-03-07T00:00:00Z"
+
 # Column names of a log view; raw gateway rows use the data_ names.
 RAW_NAMES = {"status": "data_status", "quality": "data_quality_score", "cost": "data_cost",
              "latency": "data_latency_ms", "model": "data_model"}
@@ -54,19 +58,21 @@ def finish_stats(partials: DataFrame, keys: list[str]) -> DataFrame:
         safe_div(F.col("_lat_sum").cast("double"), "_lat_n").alias("latency_ms_mean"))
 
 
-def category_model_stats(raw: DataFrame, catalog: DataFrame) -> DataFrame:
+def category_model_stats(raw: DataFrame, catalog: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Per catalog category and model: cost mean/sum/count, quality mean and latency mean.
 
+    ``by`` names further columns of ``raw`` to group by, which come first in the result.
+
     Scored successes are reduced to partial sums per (prompt id, model) before
     the join with the catalog, so the join's input grows with the number of
     prompts in use, not with the number of requests.
     """
     rows = scored_successes(raw).filter(F.col("data_prompt_id").isNotNull())
-    partials = _partials(rows, [F.col("data_prompt_id").alias("_prompt_id"),
+    partials = _partials(rows, [*by, F.col("data_prompt_id").alias("_prompt_id"),
                                 F.col("data_model").alias("model")], RAW_NAMES)
     labelled = (partials.join(catalog_labels(catalog), "_prompt_id")
                 .filter(F.col("_label").isNotNull()).withColumnRenamed("_label", "category"))
-    return finish_stats(labelled, ["category", "model"])
+    return finish_stats(labelled, [*by, "category", "model"])
 
 
 def category_model_stats_of_log(log: DataFrame) -> DataFrame:
@@ -256,3 +262,29 @@ def user_savings_potential(raw: DataFrame, catalog: DataFrame, best: DataFrame)
         F.sum("_n").cast("long").alias("affected_requests"),
         F.sum("_cost").alias("affected_cost"),
         F.sum(F.col("_cost") - F.col("_n") * F.col("recommended_cost")).alias("potential_savings"))
+
+
+def swap_backtest(raw: DataFrame, catalog: DataFrame, cutoff: str = BACKTEST_CUTOFF) -> DataFrame:
+    """What the swaps advised from requests before ``cutoff`` would have saved on the requests after it.
+
+    ``outcome`` is ``held`` when the later requests alone give the same advice, ``broken`` when they do not,
+    and ``unseen`` when either model has no later cost in the category. Requests without a readable time or
+    a model take no part. Both periods are summed in one scan; only the statistics are compared.
+    """
+    ts = parse_request_time("data_timestamp")
+    rows = raw.filter(ts.isNotNull() & F.col("data_model").isNotNull())
+    later = ts >= F.lit(cutoff).cast("timestamp")
+    stats = category_model_stats(rows.withColumn("_later", later), catalog, ("_later",)).checkpoint()
+    train, test = stats.filter(~F.col("_later")).drop("_later"), stats.filter("_later").drop("_later")
+    pair = ["category", "current_model", "recommended_model"]
+    current = test.select("category", F.col("model").alias("current_model"), F.col("cost_count").alias("_n"),
+                          F.col("cost_sum").alias("_sum"), F.col("cost_mean").alias("_mean"))
+    recommended = test.select("category", F.col("model").alias("recommended_model"), F.col("cost_mean").alias("_other"))
+    again = swap_opportunities(test).select(*pair, F.lit(True).alias("_again"))
+    joined = (swap_opportunities(train).join(current, ["category", "current_model"], "left")
+              .join(recommended, ["category", "recommended_model"], "left").join(again, pair, "left"))
+    savings = F.when(F.col("_mean").isNotNull(), F.col("_sum") - F.col("_other") * F.col("_n"))
+    return joined.select(
+        *pair, F.col("potential_savings").alias("expected_savings"), F.coalesce("_n", F.lit(0)).alias("later_requests"),
+        savings.alias("later_savings"),
+        F.when(savings.isNull(), "unseen").when(F.col("_again"), "held").otherwise("broken").alias("outcome"))

@@ -43,11 +43,10 @@ def merge_latest(target: DataFrame, batch: DataFrame, key: str = KEY, version: s
 def duplicate_report(df: DataFrame, key: str = KEY, version: str = VERSION) -> DataFrame:
     """Row count, distinct rows, distinct ids, ids on several rows and ids with several versions.
 
-    One shuffle of whole rows (grouping on every column, where NULL equals NULL
-    and NaN equals NaN) gives each distinct row with its multiplicity; the
-    per-id and overall figures are then small aggregates.
+    Rows with equal id and version are copies, so only these two columns are
+    shuffled, never the texts.
     """
-    distinct_rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    distinct_rows = df.groupBy(key, version).agg(F.count(F.lit(1)).alias("_n"))
     per_id = distinct_rows.groupBy(key).agg(
         F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_distinct"),
         F.countDistinct(version).alias("_versions"))

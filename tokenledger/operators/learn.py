@@ -14,8 +14,8 @@ from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, SQLTransformer,
 from pyspark.sql import DataFrame, functions as F
 
 from tokenledger.functions import text as tx
-from tokenledger.functions.values import clean_double
-from tokenledger.operators.lookup import with_catalog_label
+from tokenledger.functions.values import clean_double, safe_div
+from tokenledger.operators.lookup import join_checked, with_catalog_label
 
 HOLDOUT_MODULUS = 5
 
@@ -111,21 +111,23 @@ def quality_rows(raw: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def fit_quality_model(train: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(overall mean, per-model means, per-cell offsets) learned from training rows."""
-    overall = train.agg(F.avg("quality").alias("_mu"))
-    per_model = (train.groupBy("_model").agg(F.sum("quality").alias("_s"), F.count(F.lit(1)).alias("_n"))
+    # One row per model and category; the log is read once and all three tables come from these sums.
+    sums = train.groupBy("_model", "_category").agg(F.sum("quality").alias("_s"), F.count(F.lit(1)).alias("_n")).checkpoint()
+    overall = sums.agg(safe_div(F.sum("_s"), F.sum("_n")).alias("_mu"))
+    per_model = (sums.groupBy("_model").agg(F.sum("_s").alias("_s"), F.sum("_n").alias("_n"))
                  .crossJoin(overall)
                  .select("_model", ((F.col("_s") + F.lit(MODEL_PRIOR) * F.col("_mu"))
                                     / (F.col("_n") + F.lit(MODEL_PRIOR))).alias("_model_mean")))
-    cells = (train.join(per_model, "_model")
-             .groupBy("_model", "_category")
-             .agg(F.sum(F.col("quality") - F.col("_model_mean")).alias("_r"), F.count(F.lit(1)).alias("_n"))
-             .select("_model", "_category", (F.col("_r") / (F.col("_n") + F.lit(CELL_PRIOR))).alias("_offset")))
+    excess = F.col("_s") - F.col("_n") * F.col("_model_mean")
+    cells = sums.join(per_model, "_model").select(
+        "_model", "_category", (excess / (F.col("_n") + F.lit(CELL_PRIOR))).alias("_offset"))
     return overall, per_model, cells
 
 
 def predict_quality(rows: DataFrame, fitted: tuple[DataFrame, DataFrame, DataFrame]) -> DataFrame:
     overall, per_model, cells = fitted
-    scored = (rows.crossJoin(overall).join(per_model, "_model", "left").join(cells, ["_model", "_category"], "left"))
+    scored = join_checked(rows.crossJoin(overall), per_model, ["_model"], "left")
+    scored = join_checked(scored, cells, ["_model", "_category"], "left")
     pred = F.coalesce(F.col("_model_mean"), F.col("_mu")) + F.coalesce(F.col("_offset"), F.lit(0.0))
     return scored.withColumn("predicted_quality", F.least(F.lit(5.0), F.greatest(F.lit(1.0), pred)))
 
@@ -160,7 +162,8 @@ def token_price_fit(raw: DataFrame, singular_tolerance: float = 1e-9) -> DataFra
         "model", "row_count",
         F.when(solvable, (F.col("s22") * F.col("s1y") - F.col("s12") * F.col("s2y")) / det).alias("a"),
         F.when(solvable, (F.col("s11") * F.col("s2y") - F.col("s12") * F.col("s1y")) / det).alias("b"))
-    resid = (rows.join(coef, "model")
+    coef = coef.checkpoint()
+    resid = (join_checked(rows, coef, ["model"])
              .groupBy("model").agg(F.avg(F.pow(F.col("y") - F.col("a") * F.col("x1") - F.col("b") * F.col("x2"), 2))
                                    .alias("_mse")))
     return coef.join(resid, "model", "left").select(

@@ -193,3 +193,9 @@ def preview_logs(raw: DataFrame, catalog: DataFrame, n: int = 5) -> DataFrame:
     first = rows.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n)
     labelled = with_catalog_label(first, catalog, spread_by=["rank"])
     return labelled.select("rank", "ts", "user_id", "model", "query_category", "cost", "quality_score")
+
+
+def preview_prompts(catalog: DataFrame, n: int = 5) -> DataFrame:
+    """The n prompts with the smallest ids, as stored, numbered from 1."""
+    ranked = catalog.withColumn("rank", F.row_number().over(Window.orderBy("prompt_id")))
+    return ranked.filter(F.col("rank") <= n).select("rank", "prompt_id", "query_category", "query_text")

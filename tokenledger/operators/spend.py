@@ -170,3 +170,26 @@ def model_alias_rollup(raw: DataFrame) -> DataFrame:
         safe_div(F.count_if(F.col("data_status") == "success").cast("double"),
                  F.count("data_status")).alias("success_rate"),
         F.avg(F.when(rated, q)).alias("quality_score_mean"))
+
+
+# Optional dimensions of a cost breakdown and the log columns that hold them.
+BREAKDOWNS = {"model": "model", "category": "query_category", "user": "user_id"}
+
+
+def cost_breakdowns(log: DataFrame) -> DataFrame:
+    """Spend per value of every dimension whose column ``log`` has; the other dimensions are left out.
+
+    All dimensions are summed in one pass. A log with none of the columns gives no rows.
+    """
+    present = [F.struct(F.lit(name).alias("dimension"), F.col(column).cast("string").alias("value"))
+               for name, column in BREAKDOWNS.items() if column in log.columns]
+    keys = F.array(*present).cast("array<struct<dimension:string,value:string>>")
+    return (log.select(F.explode(keys).alias("_key"), "cost").select("_key.*", "cost")
+            .filter(F.col("value").isNotNull()).groupBy("dimension", "value").agg(*spend_columns("cost")))
+
+
+def token_totals(log: DataFrame) -> DataFrame:
+    """One row: total tokens and mean tokens per request, both 0 when ``log`` has no ``total_tokens`` column."""
+    tokens = F.col("total_tokens").cast("long") if "total_tokens" in log.columns else F.lit(0).cast("long")
+    return log.agg(F.coalesce(F.sum(tokens), F.lit(0)).alias("total_tokens"),
+                   F.coalesce(F.avg(tokens), F.lit(0.0)).alias("avg_tokens_per_request"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tokenledger.functions import text as tx
 from tokenledger.functions.draws import keyed_uniform
 from tokenledger.functions.values import clean_double, sum_or_zero, total_tokens
-from tokenledger.operators import advisor, ingest, learn, profile, sketches, spend, synth
+from tokenledger.operators import advisor, history, ingest, learn, profile, sketches, spend, synth
 from tokenledger.operators.dedupe import duplicate_report, latest_per_request
 from tokenledger.sources import landing
 from tokenledger.sources.tables import read_gateway_log, read_landing_lines, read_prompt_catalog
@@ -77,6 +77,14 @@ def model_alias_rollup(spark, data_dir):
     return spend.model_alias_rollup(_log(spark, data_dir))
 
 
+def spend_restatement(spark, data_dir):
+    return history.spend_restatement(_log(spark, data_dir))
+
+
+def response_cache_savings(spark, data_dir):
+    return history.response_cache_savings(_log(spark, data_dir))
+
+
 # Substitution advice ----------------------------------------------------------
 
 def scored_successes(spark, data_dir):
@@ -140,6 +148,10 @@ def user_savings_potential(spark, data_dir):
     return advisor.user_savings_potential(_log(spark, data_dir), _catalog(spark, data_dir), best)
 
 
+def swap_advice_backtest(spark, data_dir):
+    return advisor.swap_backtest(_log(spark, data_dir), _catalog(spark, data_dir))
+
+
 # Validation and profiles --------------------------------------------------------
 
 def ingest_summary(spark, data_dir):
@@ -211,6 +223,10 @@ def preview_logs(spark, data_dir):
     return profile.preview_logs(_log(spark, data_dir), _catalog(spark, data_dir))
 
 
+def preview_prompts(spark, data_dir):
+    return profile.preview_prompts(_catalog(spark, data_dir))
+
+
 # Text rules ----------------------------------------------------------------------
 
 def classify_category(spark, data_dir):
@@ -332,6 +348,12 @@ def attach_prompts(spark, data_dir, seed: int = synth.DEFAULT_SEED):
         *KEYS, "prompt_id", "query_text", "query_category")
 
 
+def attach_unlabelled_prompts(spark, data_dir, seed: int = synth.DEFAULT_SEED):
+    """Prompts from a pool that nobody has labelled yet."""
+    pool = _catalog(spark, data_dir).drop("query_category")
+    return synth.attach_prompts(_log(spark, data_dir).select(*KEYS), pool, KEYS, seed)
+
+
 def enrich_logs(spark, data_dir, seed: int = synth.DEFAULT_SEED):
     rows = ingest.raw_log_ingest(_log(spark, data_dir))
     return synth.enrich_logs(rows, _catalog(spark, data_dir), seed)

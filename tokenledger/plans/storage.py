@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tokenledger import schemas
-from tokenledger.operators import advisor, ingest
+from tokenledger.operators import advisor, ingest, spend
 from tokenledger.operators.dedupe import BUCKET, DEFAULT_BUCKETS, latest_per_request, merge_latest, request_bucket
 from tokenledger.session import run_namespace
 from tokenledger.sources import landing
@@ -171,3 +171,11 @@ def insights_save(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def saved_table_verify(spark: SparkSession, data_dir: str) -> DataFrame:
     return verify_saved_table(spark, _save_conformed_log(spark, data_dir))
+
+
+def partial_log_cost_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the token totals and the cost breakdowns that the log's columns allow; returns the breakdowns."""
+    raw, namespace = read_gateway_log(spark, data_dir), run_namespace(spark, "partial")
+    log = raw.withColumnsRenamed({c: c.removeprefix("data_") for c in raw.columns})
+    replace_table(spend.token_totals(log), f"{namespace}.token_totals")
+    return replace_table(spend.cost_breakdowns(log), f"{namespace}.cost_breakdowns")

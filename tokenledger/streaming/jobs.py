@@ -31,6 +31,13 @@ def stream_cost_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(table)
 
 
+def stream_cost_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    options, _ = _options(spark, "cost_by_category")
+    table = f"{run_namespace(spark, 'stream')}.cost_by_category"
+    ls.stream_cost_by_category(_log(spark, data_dir), read_prompt_catalog(spark, data_dir), options, table)
+    return spark.table(table)
+
+
 def stream_dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     options, _ = _options(spark, "dataset_summary")
     table = f"{run_namespace(spark, 'stream')}.dataset_summary"

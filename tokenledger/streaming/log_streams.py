@@ -18,6 +18,7 @@ from tokenledger.functions.values import clean_double
 from tokenledger.operators import advisor
 from tokenledger.operators.dedupe import DEFAULT_BUCKETS
 from tokenledger.operators.lookup import catalog_labels
+from tokenledger.operators.spend import spend_columns
 from tokenledger.sources import landing
 
 LATE_AFTER_SECONDS = 3600
@@ -94,6 +95,15 @@ def stream_cost_by_model(stream: DataFrame, options: StreamOptions, table: str)
     return _start(writer, options, "cost_by_model")
 
 
+def stream_cost_by_category(stream: DataFrame, catalog: DataFrame, options: StreamOptions, table: str) -> StreamingQuery:
+    """Spend per catalog category kept current in ``table``; requests without a label are left out."""
+    rows = stream.filter(F.col("data_prompt_id").isNotNull())
+    labelled = rows.join(catalog_labels(catalog), rows["data_prompt_id"] == F.col("_prompt_id")).filter(F.col("_label").isNotNull())
+    totals = labelled.groupBy(F.col("_label").alias("category")).agg(*spend_columns())
+    writer = totals.writeStream.outputMode("complete").foreachBatch(_replace_each_batch(table))
+    return _start(writer, options, "cost_by_category")
+
+
 def _summary_of_state(state: DataFrame) -> DataFrame:
     return state.agg(
         F.sum(F.when(F.col("dimension") == "all", F.col("_rows"))).cast("long").alias("total_records"),
