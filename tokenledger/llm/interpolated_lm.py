@@ -221,7 +221,7 @@ def score_texts(docs: DataFrame, text_column: str, role, block_bytes: int = BLOC
 
     keys = ["role", "block"]
     cells = rows.where("role = 1").groupBy(*keys).cogroup(answers.where("role = 1").groupBy(*keys)).applyInArrow(held_out, "cell long, n long")
-    table = np.array([(r.cell, r.n) for r in cells.groupBy("cell").agg(F.sum("n").alias("n")).toLocalIterator()], np.int64).reshape(-1, 2)
+    table = np.array([(r.cell, r.n) for r in cells.groupBy("cell").agg(F.sum("n").alias("n")).collect()], np.int64).reshape(-1, 2)
     value = lambda step: np.where(step == _SPAN - 1, 0.0, 10.0 ** (-step / STEPS))
     cell = table[:, 0]
     weights = learn_weights(np.column_stack([cell // _SPAN ** 2, value(cell // _SPAN % _SPAN), value(cell % _SPAN), table[:, 1]]), uniform)
