@@ -59,3 +59,11 @@ def test_no_labels(spark):
     docs = frame(spark, [(1, "some text", None, ""), (2, None, None, "")])
     assert [(r.lang_pred, r.score) for r in g.language_predictions(docs).collect()] == [("und", 0.0)] * 2
     assert g.language_predictions(docs.limit(0)).count() == 0
+
+
+def test_a_filter_on_labels_decodes_texts_once(spark, capsys):
+    docs = spark.createDataFrame([(1, "the house is old", "en"), (2, "das haus ist alt", "de"), (3, None, None)], "doc_id long, text string, lang string")
+    found = g.label_spans(docs, g.fit_languages(docs)).where("lang_pred <> 'und'").select("doc_id")
+    found.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert {r.doc_id for r in found.collect()} == {1, 2}

@@ -203,7 +203,8 @@ def _labeller(sent, penalty: float):
     def spans(column: pa.Array) -> pa.Array:
         return in_slices(column, SLICE_BYTES, lambda part: _span_column(part, sent.value, penalty))
 
-    return spans
+    # Otherwise a filter on the labels would decode every text a second time.
+    return spans.asNondeterministic()
 
 
 def label_spans(docs: DataFrame, model: LanguageModel, text_column: str = "text", penalty: float = SWITCH_PENALTY) -> DataFrame:
