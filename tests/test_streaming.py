@@ -116,9 +116,13 @@ def test_hourly_spend_closes_hours_behind_the_watermark(spark, sf001, run):
     assert keys == 0
     batch = spend.hourly_spend_by_model(raw)
     # Every emitted hour holds at most the rows the batch report counts for it.
-    joined = out.join(batch.withColumnRenamed("row_count", "all_rows"), ["hour_start", "model"])
-    assert joined.count() == out.count()
+    joined = out.join(batch.withColumnsRenamed({"row_count": "all_rows", "total_cost": "all_cost"}), ["hour_start", "model"])
+    assert joined.count() == out.count() > 0
     assert joined.filter("row_count > all_rows").count() == 0
+    # Hours that lost no late row hold the same cost as in the batch report.
+    complete = joined.filter("row_count = all_rows")
+    assert complete.count() > 0
+    assert complete.filter("abs(total_cost - all_cost) > 1e-9").count() == 0
 
 
 def test_streams_read_a_table_of_several_files(spark, tmp_path):

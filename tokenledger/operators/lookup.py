@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, functions as F
 
 # Rows whose prompt id is NULL can never match. Left joins would send all of
 # them to the one reducer that NULL hashes to; instead they get a spread-out
-# dummy key on a side of the join that never matches.
-NULL_KEY_SPREAD = 1024
+# dummy key, the hash of the row, on a side of the join that never matches.
 
 
 def catalog_labels(catalog: DataFrame) -> DataFrame:
@@ -25,8 +24,7 @@ def with_catalog_label(df: DataFrame, catalog: DataFrame, prompt_id: str = "data
     labels = catalog_labels(catalog).withColumn("_known", F.lit(True))
     spread_cols = [F.col(c) for c in (spread_by or df.columns)]
     keyed = (df.withColumn("_known", F.col(prompt_id).isNotNull())
-             .withColumn("_jk", F.coalesce(F.col(prompt_id),
-                                           F.pmod(F.xxhash64(*spread_cols), F.lit(NULL_KEY_SPREAD)))))
+             .withColumn("_jk", F.coalesce(F.col(prompt_id), F.xxhash64(*spread_cols))))
     joined = keyed.join(labels, (keyed["_jk"] == labels["_prompt_id"]) & (keyed["_known"] == labels["_known"]),
                         "left")
     return joined.select(*[keyed[c] for c in df.columns], F.col("_label").alias(label))
