@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from tokenledger.llm.numbering import saved
+from tokenledger.llm.numbering import saved, written
 from tokenledger.llm.similarity import distinct_sets, shared_buckets, similar_texts
 from tokenledger.llm.wordhash import flat, mix
 
@@ -80,10 +80,12 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
     lines = lines.withColumn("id", F.xxhash64("line"))
     keys = F.arrow_udf(_keys, "array<long>")
     signed = lines.select("doc", "line_no", "id", F.octet_length("line").cast("bigint").alias("bytes"), keys("line").alias("keys"))
-    distinct = saved(signed.groupBy("id").agg(F.min(F.struct("doc", "line_no")).alias("at"), F.count("*").alias("n"),
-                                            F.first("bytes").alias("bytes"), F.first("keys").alias("keys")))
+    distinct = written(signed.groupBy("id").agg(F.min(F.struct("doc", "line_no")).alias("at"), F.count("*").alias("n"),
+                                              F.first("bytes").alias("bytes"), F.first("keys").alias("keys")))
     buckets = distinct.select("id", "bytes", F.explode("keys").alias("key"))
-    shared = shared_buckets(buckets)
+    # Most keys occur once; they leave before anything but the key itself is shuffled and grouped.
+    common = buckets.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    shared = shared_buckets(written(buckets.join(common, "key", "left_semi")))
     wanted = distinct.join(shared, "id", "left_semi").select("id", "at.*")
     texts = lines.drop("id").join(wanted, lines.doc.eqNullSafe(wanted.doc) & (lines.line_no == wanted.line_no)).select("id", F.col("line").alias("text"))
     found = saved(similar_texts(texts, shared, run_sets, THRESHOLD))

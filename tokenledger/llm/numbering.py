@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from tokenledger.session import shared_root
+from tokenledger.session import run_folder, shared_root
 
 
 def saved(df: DataFrame) -> DataFrame:
@@ -13,6 +13,13 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def written(df: DataFrame) -> DataFrame:
+    """Like :func:`saved`, but as a Parquet table: smaller, and later steps read only the columns that they use."""
+    folder = run_folder(df.sparkSession, "written")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def same(left: DataFrame, right: DataFrame, columns: list[str]) -> Column:
     """Join condition: equal in all columns, null equal to null."""
     condition = F.lit(True)
