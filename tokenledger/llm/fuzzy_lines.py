@@ -19,6 +19,8 @@ THRESHOLD = 0.8
 #: Two lines at the threshold share a band with probability 1 - (1 - 0.8 ** 4) ** 10 = 0.995.
 BANDS, ROWS = 10, 4
 CHUNK = 1 << 16
+#: Text bytes whose sets of runs are made at a time.
+SLICE_BYTES = 1_000_000
 _ODD = np.random.default_rng(11).integers(0, 1 << 31, (2, BANDS * ROWS)).astype(np.uint32) * np.uint32(2) + np.uint32(1)
 
 
@@ -41,7 +43,16 @@ def byte_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def run_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    return distinct_sets(*byte_runs(*flat(texts)))
+    """The set of runs of each text, made a slice of texts at a time, since a run takes eight times a byte's room."""
+    data, offsets = flat(texts)
+    values, sizes, lo = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)], 0
+    while lo < len(texts):
+        hi = max(lo + 1, int(np.searchsorted(offsets, offsets[lo] + SLICE_BYTES, side="right")) - 1)
+        found, begin = distinct_sets(*byte_runs(data[offsets[lo]:offsets[hi]], offsets[lo:hi + 1] - offsets[lo]))
+        values.append(found)
+        sizes.append(np.diff(begin))
+        lo = hi
+    return np.concatenate(values), np.cumsum(np.concatenate(sizes))
 
 
 def band_keys(texts: pa.Array) -> pa.Array:
