@@ -36,13 +36,19 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out whole documents, as often as the mix takes their words, rounded."""
+    """Repeat or leave out whole documents, as often as the mix takes their words.
+
+    What remains after whole copies is the chance of one more, drawn by a hash, so that documents of every length keep their share.
+    """
     rows, spans = mix_sources(docs.select("doc_id", "source", word_count("text").alias("size")))
     taken = spans.groupBy("row_key").agg(F.sum("words").alias("taken"))
-    times = rows.join(taken, "row_key").groupBy("doc_id").agg(F.round(F.sum("taken") / F.sum("size")).cast("int").alias("times"))
-    times = times.where("times > 0").withColumnRenamed("doc_id", "mixed_id")
-    mixed = docs.join(times, docs.doc_id.eqNullSafe(times.mixed_id))
-    return mixed.withColumn("time", F.explode(F.sequence(F.lit(1), F.col("times")))).select(docs.columns)
+    copies = rows.where("size > 0").join(taken, "row_key", "left").groupBy(F.col("doc_id").alias("mixed_id"), F.col("source").alias("mixed_source")).agg(
+        (F.coalesce(F.sum("taken"), F.lit(0)) / F.sum("size")).alias("copies"))
+    copies = copies.where("copies > 0")
+    mixed = docs.join(copies, docs.doc_id.eqNullSafe(copies.mixed_id) & docs.source.eqNullSafe(copies.mixed_source))
+    draw = F.pmod(F.xxhash64(F.lit("copies"), "doc_id", "text"), F.lit(1 << 30)) / F.lit(1 << 30)
+    times = F.floor(F.col("copies") + draw).cast("int")
+    return mixed.withColumn("time", F.explode(F.array_repeat(F.lit(1), times))).select(docs.columns)
 
 
 def place_in_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
