@@ -16,10 +16,10 @@ from tokenledger.session import run_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any letter; a missing language is filled in."""
-    labelled = label_spans(docs.withColumn("own_lang", F.col("lang")), fit_languages(docs))
-    kept = labelled.where("lang_pred <> 'und'").withColumn("lang", F.coalesce("own_lang", "lang_pred"))
-    return kept.select(docs.columns)
+    """Drop documents without any letter; a missing language is filled in, with ``und`` if no document has one to learn from."""
+    lettered = docs.where(F.col("text").rlike(r"\p{L}")).withColumn("own_lang", F.col("lang"))
+    labelled = label_spans(lettered, fit_languages(docs))
+    return labelled.withColumn("lang", F.coalesce("own_lang", "lang_pred")).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

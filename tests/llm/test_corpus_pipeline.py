@@ -19,3 +19,10 @@ def test_long_documents_are_mixed_in_proportion(spark, doc_id):
     mixed = dict(corpus.mix_to_weights(spark, docs, "").groupBy("source").agg(words).collect())
     assert {round(r.target / r.source_size, 1) for r in targets} == {0.3, 2.0}
     assert all(abs(mixed.get(r.source, 0) - r.target) < 0.15 * r.target for r in targets)
+
+
+@pytest.mark.parametrize("lang, filled", [(None, "und"), ("en", "en")])
+def test_only_documents_without_a_letter_are_dropped(spark, lang, filled):
+    rows = [(1, "the house is old", None), (2, "дом", None), (3, "12 — 3", None), (4, "", None), (5, None, None), (6, "the old house", lang)]
+    kept = corpus.keep_known_languages(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "").collect()
+    assert {r.doc_id: r.lang for r in kept} == {1: filled, 2: filled, 6: filled}
