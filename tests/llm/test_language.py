@@ -55,6 +55,11 @@ def test_mixed_text_and_odd_rows(spark):
     assert out[7].lang_pred in model.languages and out[8].lang_pred == "en"
 
 
+def test_rare_languages_are_learned_beside_frequent_ones(spark):
+    rows = [(i, f"{LINES['en']} {i}", "en", "") for i in range(3000)] + [(i, f"{LINES['ru']} {i}", "ru", "") for i in range(3)]
+    assert g.fit_languages(frame(spark, rows), max_documents=20).languages == ["en", "ru"]
+
+
 def test_no_labels(spark):
     docs = frame(spark, [(1, "some text", None, ""), (2, None, None, "")])
     assert [(r.lang_pred, r.score) for r in g.language_predictions(docs).collect()] == [("und", 0.0)] * 2

@@ -3,7 +3,7 @@
 A word's script narrows the languages it can belong to. Each word then gets one score per language
 from the byte trigrams inside it, and Viterbi decoding with a penalty for every switch of language
 turns the scores into spans. The model is a table of trigram log-probabilities per language,
-counted on a bounded number of labelled documents.
+counted on a bounded number of labelled documents of each language.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from tokenledger.llm.wordhash import LETTERS, chunks, flat, in_slices, split_words
 
-#: Most labelled documents that the model is counted on; whole documents, drawn by the hash of their text.
+#: About the most labelled documents of a language that the model is counted on; whole documents, drawn by the hash of their text.
 TRAINING_DOCUMENTS = 20_000
 #: Log-probability that a change of language costs.
 SWITCH_PENALTY = 12.0
@@ -95,15 +95,18 @@ def _counted(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def fit_languages(labelled: DataFrame, text_column: str = "text", lang_column: str = "lang",
                   max_documents: int = TRAINING_DOCUMENTS) -> LanguageModel:
-    """Count the model on up to ``max_documents`` rows that have both a text and a language.
+    """Count the model on about ``max_documents`` rows of each language that have a text, or all if there are fewer.
 
     Rows are drawn by the hash of their text, so reruns draw the same ones. Tables are summed per
     language on the driver, a fixed size for each. No labelled row at all gives a model without languages.
     """
     rows = labelled.select(F.col(text_column).alias("text"), F.col(lang_column).cast("string").alias("lang")).dropna()
-    total = rows.count()
-    share = min(1.0, max_documents / max(total, 1))
-    drawn = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
+    frequent = rows.groupBy("lang").count().where(F.col("count") > max_documents).collect()
+    drawn = rows
+    if frequent:
+        share = F.create_map(*[F.lit(x) for r in frequent for x in (r["lang"], max_documents / r["count"])])
+        draw = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) / F.lit(1 << 40)
+        drawn = rows.where(draw < F.coalesce(F.try_element_at(share, F.col("lang")), F.lit(1.0)))
 
     def count(batches):
         sums: dict = {}
