@@ -3,6 +3,7 @@
 import itertools
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tokenledger.llm import near_duplicates as near, similarity
@@ -57,6 +58,17 @@ def test_join_equals_all_pairs(spark, monkeypatch, tile):
     assert got[0].copies == texts.count(texts[0])
 
 
+def test_texts_meet_copies_with_a_quarter_appended():
+    """Similarity 0.8, the shorter text inside the longer one, followed to full depth."""
+    rng, pairs = np.random.default_rng(5), 10_000
+    words = rng.integers(0, 10**9, (pairs, 99)).astype(str)
+    texts = [" ".join(w[:n]) for w in words for n in (80, 99)]
+    nodes = near.paths(pa.array(texts), near.runs_needed()).field(f"d{near.DEPTH - 1}")
+    of_text = [set(nodes[i].values.field("node").to_pylist()) for i in range(len(texts))]
+    met = sum(not a.isdisjoint(b) for a, b in zip(of_text[::2], of_text[1::2]))
+    assert met >= near.TARGET_RECALL * pairs
+
+
 @pytest.mark.parametrize("rows", [[], [(None, None)], [(1, "a b c d e f")] * 3 + [(None, "a b c d e f")]])
 def test_small_tables(spark, rows):
     out = near.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()

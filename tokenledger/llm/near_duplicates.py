@@ -29,8 +29,11 @@ SLICE_BYTES = 1_000_000
 
 
 def runs_needed(threshold: float = THRESHOLD, recall: float = TARGET_RECALL) -> int:
-    """Runs after which two texts at the threshold have met with probability ``recall``, even at full depth."""
-    shared, meet = 2 * threshold / (1 + threshold) * BRANCHES, 1.0
+    """Runs after which two texts at the threshold have met with probability ``recall``, even at full depth.
+
+    They share the fewest draws if one contains the other: ``threshold`` of those of the longer text.
+    """
+    shared, meet = threshold * BRANCHES, 1.0
     for _ in range(DEPTH):
         meet = 1 - math.exp(-shared * meet)
     return math.ceil(math.log(1 - recall) / math.log(1 - meet))
