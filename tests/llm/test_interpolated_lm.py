@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tokenledger.llm import interpolated_lm as lm
 
@@ -55,6 +56,15 @@ def test_scores(spark, block_bytes, monkeypatch):
     assert 0 > pair > 0.7 * sum(r.base_score for r in got.values() if r.held_out)
 
 
+def test_unseen_pairs_never_get_the_count_of_others(spark):
+    """Every text walks once through all 997 words, each by steps of its own length, so no two share a pair of words."""
+    texts = [(step, " ".join(f"w{i * step % 997}" for i in range(997))) for step in range(1, 401)]
+    docs = spark.createDataFrame(texts, "step int, text string")
+    role = F.when(F.col("step") <= 200, 2).otherwise(0)
+    unseen = lm.score_texts(docs, "text", role).where("step > 200").collect()
+    assert len(unseen) == 200 and np.ptp([r.score for r in unseen]) < 1e-6
+
+
 @pytest.mark.parametrize("rows", [[], [(None, None)], [(1, "a b")] * 3])
 def test_small_tables(spark, rows):
     out = lm.score_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()

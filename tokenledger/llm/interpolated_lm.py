@@ -28,8 +28,6 @@ BLOCK_BYTES = 20_000_000
 BUCKETS = 16
 #: Steps per factor of ten in which held-out probabilities are counted for the learning of weights.
 STEPS = 8
-#: A pair's hash has so many bits more than the number of text bytes: at most one pair in 2 ** 10 shares its count, far fewer in practice.
-SPARE_BITS = 10
 _END = np.uint64(0x5851F42D4C957F2D)
 _SPAN = 12 * STEPS
 _FACTS = ["known", "tokens", "ends", "tokens1", "ends1"]
@@ -43,14 +41,14 @@ class Grams(NamedTuple):
     first: np.ndarray
 
 
-def grams(texts: pa.ChunkedArray | pa.Array, pair_bits: int) -> Grams:
+def grams(texts: pa.ChunkedArray | pa.Array) -> Grams:
     parts = [split_words(*flat(c), SPACED) for c in (texts.chunks if isinstance(texts, pa.ChunkedArray) else [texts])]
     count = np.concatenate([np.diff(p.first) for p in parts]) if parts else np.zeros(0, np.int64)
     tokens = np.full(int(count.sum()) + len(count), _END)
     words = np.concatenate([p.hashes for p in parts]) if parts else np.zeros(0, np.uint64)
     tokens[np.arange(len(words)) + np.repeat(np.arange(len(count)), count)] = words
     before = np.concatenate([[_END], tokens[:-1]])
-    pairs = mix(before * np.uint64(0x9E3779B97F4A7C15) + tokens) >> np.uint64(64 - pair_bits)
+    pairs = mix(before * np.uint64(0x9E3779B97F4A7C15) + tokens)
     return Grams(tokens, pairs, np.concatenate([[0], np.cumsum(count + 1)]))
 
 
@@ -82,12 +80,12 @@ def unpack_counts(code: bytes, n: int) -> np.ndarray:
     return counts
 
 
-def _ranges(values: np.ndarray, owners: int, bits: int) -> list[tuple[int, int]]:
-    edges = np.searchsorted(values, np.array([(i << bits) // owners for i in range(owners)], np.uint64)).tolist()
+def _ranges(values: np.ndarray, owners: int) -> list[tuple[int, int]]:
+    edges = np.searchsorted(values, np.array([(i << 64) // owners for i in range(owners)], np.uint64)).tolist()
     return list(zip(edges, [*edges[1:], len(values)]))
 
 
-def _count_grams(rows: DataFrame, owners: int, pair_bits: int) -> DataFrame:
+def _count_grams(rows: DataFrame, owners: int) -> DataFrame:
     """Totals of each block's distinct tokens (``width`` 1) and pairs (2), per owner and in the block's order.
 
     One row of each owner also has its number of different training tokens (``known``), of tokens and of ends of
@@ -95,12 +93,11 @@ def _count_grams(rows: DataFrame, owners: int, pair_bits: int) -> DataFrame:
     """
 
     def send(group: pa.Table) -> pa.Table:
-        found, part = grams(group.column("text"), pair_bits), group.column("part")[0].as_py()
+        found, part = grams(group.column("text")), group.column("part")[0].as_py()
         out = []
         for width, values in ((1, found.tokens), (2, found.pairs)):
-            bits = 64 if width == 1 else pair_bits
             keys, counts = np.unique(values, return_counts=True)
-            for owner, (a, b) in enumerate(_ranges(keys, owners, bits)):
+            for owner, (a, b) in enumerate(_ranges(keys, owners)):
                 if b > a:
                     out.append((owner * 2 + width - 1, *part.values(), b - a, pack_sorted(keys[a:b]), pack_counts(counts[a:b]) if part["role"] else b""))
         types = (pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.binary(), pa.binary())
@@ -196,20 +193,19 @@ def score_texts(docs: DataFrame, text_column: str, role, block_bytes: int = BLOC
     total = docs.agg(F.sum(F.octet_length(text) + 8)).first()[0] or 0
     blocks = max(1, math.ceil(total / block_bytes))
     rows = rows.withColumn("block", F.pmod(F.xxhash64("row", "text"), F.lit(blocks)).cast("int"))
-    pair_bits = min(64, max(total, 1).bit_length() + SPARE_BITS)
-    answers = saved(_count_grams(rows, blocks, pair_bits))
+    answers = saved(_count_grams(rows, blocks))
     known, n_train, ends, tokens1, ends1 = (x or 0 for x in answers.agg(*[F.sum(f) for f in _FACTS]).first())
     uniform = 1 / (known + 1)
 
     def held_out(key: tuple, group: pa.Table, counts: pa.Table) -> pa.Table:
-        found = grams(group.column("text"), pair_bits)
+        found = grams(group.column("text"))
         (word, pair), (less_word, less_pair) = _look_up(found, counts, "totals"), _look_up(found, counts, "deleted")
         bucket, p2, p1 = _estimates(word - less_word, pair - less_pair, ends - ends1, n_train - tokens1)
         cell, n = np.unique((bucket * _SPAN + _step(p2)) * _SPAN + _step(p1), return_counts=True)
         return pa.table([cell, n], ["cell", "n"])
 
     def scored(key: tuple, group: pa.Table, counts: pa.Table) -> pa.Table:
-        found = grams(group.column("text"), pair_bits)
+        found = grams(group.column("text"))
         word, pair = _look_up(found, counts, "totals")
         bucket, p2, p1 = _estimates(word, pair, ends, n_train)
         w = weights[bucket]
