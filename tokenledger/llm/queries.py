@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tokenledger.llm import (contamination, exact_duplicates, fuzzy_lines, interpolated_lm, language, mixing,
+from tokenledger.llm import (contamination, exact_duplicates, fuzzy_lines, importance, interpolated_lm, language, mixing,
                              near_duplicates, piece_counts, sharding)
 
 
@@ -55,3 +55,8 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_piece_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of vocabulary pieces of every document, with the tokenizer that TOKENIZER_DIR holds."""
     return piece_counts.piece_counts(_documents(spark, data_dir).select("doc_id", "text"), piece_counts.load_pieces()).drop("text")
+
+
+def target_resample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw a tenth of the documents with odds that follow their likeness to the benchmark texts."""
+    return importance.resample(_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
