@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tokenledger.llm import (contamination, exact_duplicates, fuzzy_lines, importance, interpolated_lm, language, mixing,
+from tokenledger.llm import (contamination, exact_duplicates, fuzzy_lines, importance, interpolated_lm, language, licenses, mixing,
                              near_duplicates, piece_counts, sharding)
 
 
@@ -60,3 +60,8 @@ def document_piece_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def target_resample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a tenth of the documents with odds that follow their likeness to the benchmark texts."""
     return importance.resample(_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that every document names or carries a notice of."""
+    return licenses.scan_licenses(_documents(spark, data_dir).select("doc_id", "text"))
