@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tokenledger.llm import (contamination, exact_duplicates, fuzzy_lines, importance, interpolated_lm, language, licenses, mixing,
-                             near_duplicates, piece_counts, sharding)
+                             near_duplicates, phrases, piece_counts, sharding)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,3 +65,8 @@ def target_resample(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that every document names or carries a notice of."""
     return licenses.scan_licenses(_documents(spark, data_dir).select("doc_id", "text"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The word combinations of each language that belong together most."""
+    return phrases.collocations(_documents(spark, data_dir))
