@@ -10,7 +10,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["gateway_log", "gateway_log_json", "prompt_catalog"]
+TABLES = ["gateway_log", "gateway_log_json", "prompt_catalog", "model_prices"]
 
 
 def data_dir(scale: str) -> str:

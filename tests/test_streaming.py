@@ -132,3 +132,20 @@ def test_streams_read_a_table_of_several_files(spark, tmp_path):
     spark.read.parquet(f"{source}/gateway_log.parquet").repartition(3).write.parquet(f"{tmp_path}/gateway_log.parquet")
     rows = lambda folder: sorted(map(str, stream_jobs.stream_cost_by_model(spark, str(folder)).selectExpr("model", "round(total_cost, 6)").collect()))
     assert rows(tmp_path) == rows(source) != []
+
+
+def test_feed_differences_after_restart(spark, sf001, run):
+    raw, lines = read_gateway_log(spark, sf001), read_landing_lines(spark, sf001)
+    options = ls.StreamOptions(checkpoint=f"{run}/checkpoints")
+    for name in ("log", "lines"):
+        os.makedirs(f"{run}/{name}/landing")
+    for chunks in (range(CHUNKS // 2), range(CHUNKS // 2, CHUNKS), []):
+        land(raw, "ingested_at", f"{run}/log", chunks)
+        land(lines, "landed_at", f"{run}/lines", chunks)
+        ls.stream_feed_arrivals(stream_of(spark, f"{run}/log"), ls.landing_line_stream(spark, f"{run}/lines/landing", max_files_per_trigger=1), options, f"{run}/arrivals")
+    first = lambda rows: {r.data_request_id: r.t for r in rows.groupBy("data_request_id").agg(F.min("ingested_at").alias("t")).collect()}
+    log, landed = first(raw), first(landing.parse_landing_lines(lines)[0])
+    expected = {(i, "log", t) for i, t in log.items() if i not in landed} | {(i, "landing", t) for i, t in landed.items() if i not in log}
+    found = ls.feed_differences(spark, f"{run}/arrivals").collect()
+    assert len(found) == len(expected) and set(map(tuple, found)) == expected
+    assert len(log.keys() & landed.keys()) > 0

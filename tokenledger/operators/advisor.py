@@ -61,13 +61,14 @@ def finish_stats(partials: DataFrame, keys: list[str]) -> DataFrame:
 def category_model_stats(raw: DataFrame, catalog: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Per catalog category and model: cost mean/sum/count, quality mean and latency mean.
 
-    ``by`` names further columns of ``raw`` to group by, which come first in the result.
+    Requests without a model belong to no group, so no advice rests on them. ``by`` names further columns of
+    ``raw`` to group by, which come first in the result.
 
     Scored successes are reduced to partial sums per (prompt id, model) before
     the join with the catalog, so the join's input grows with the number of
     prompts in use, not with the number of requests.
     """
-    rows = scored_successes(raw).filter(F.col("data_prompt_id").isNotNull())
+    rows = scored_successes(raw).filter(F.col("data_prompt_id").isNotNull() & F.col("data_model").isNotNull())
     partials = _partials(rows, [*by, F.col("data_prompt_id").alias("_prompt_id"),
                                 F.col("data_model").alias("model")], RAW_NAMES)
     labelled = (partials.join(catalog_labels(catalog), "_prompt_id")
@@ -77,7 +78,7 @@ def category_model_stats(raw: DataFrame, catalog: DataFrame, by: tuple[str, ...]
 
 def category_model_stats_of_log(log: DataFrame) -> DataFrame:
     """The same statistics from a request log that carries ``query_category``."""
-    rows = scored_successes(log, "status", "quality_score").filter(F.col("query_category").isNotNull())
+    rows = scored_successes(log, "status", "quality_score").filter(F.col("query_category").isNotNull() & F.col("model").isNotNull())
     partials = _partials(rows, [F.col("query_category").alias("category"), F.col("model")], LOG_NAMES)
     return finish_stats(partials, ["category", "model"])
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from tokenledger.functions import text as tx
 from tokenledger.functions.timestamps import parse_request_time, utc_date, utc_hour
 from tokenledger.functions.values import clean_double, safe_div, sum_or_zero, total_tokens
-from tokenledger.operators.lookup import catalog_labels
+from tokenledger.operators.lookup import catalog_labels, with_catalog_label
 from tokenledger.operators.percentiles import exact_percentiles
 
 COST = "data_cost"
@@ -193,3 +193,18 @@ def token_totals(log: DataFrame) -> DataFrame:
     tokens = F.col("total_tokens").cast("long") if "total_tokens" in log.columns else F.lit(0).cast("long")
     return log.agg(F.coalesce(F.sum(tokens), F.lit(0)).alias("total_tokens"),
                    F.coalesce(F.avg(tokens), F.lit(0.0)).alias("avg_tokens_per_request"))
+
+
+def spend_cube(raw: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Spend by model, category and user, with all subtotals and the grand total.
+
+    ``by_model``, ``by_category`` and ``by_user`` tell which columns a row is broken down by, so a missing value stays
+    apart from a subtotal. Requests are summed per prompt, model and user before they meet the catalog and are cubed.
+    """
+    c, keys = clean_double(COST), ["model", "category", "user_id"]
+    partial = raw.groupBy(F.col("data_prompt_id").alias("prompt_id"), F.col("data_model").alias("model"), F.col("data_user_id").alias("user_id")).agg(
+        F.sum(c).alias("_sum"), F.count(c).alias("_n"))
+    labelled = with_catalog_label(partial, catalog, "prompt_id", "category")
+    cube = labelled.cube(*keys).agg(*[(F.grouping(k) == 0).alias(f"by_{k.removesuffix('_id')}") for k in keys], F.sum("_sum").alias("_sum"), F.sum("_n").alias("request_count"))
+    return cube.select("by_model", "by_category", "by_user", *keys, F.coalesce("_sum", F.lit(0.0)).alias("total_cost"),
+                       safe_div("_sum", "request_count").alias("avg_cost"), "request_count")

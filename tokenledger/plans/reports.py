@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tokenledger.functions import text as tx
 from tokenledger.functions.draws import keyed_uniform
 from tokenledger.functions.values import clean_double, sum_or_zero, total_tokens
-from tokenledger.operators import advisor, history, ingest, learn, profile, sketches, spend, synth
+from tokenledger.operators import activity, advisor, confidence, history, ingest, learn, pricing, profile, sketches, spend, synth
 from tokenledger.operators.dedupe import duplicate_report, latest_per_request
 from tokenledger.sources import landing
-from tokenledger.sources.tables import read_gateway_log, read_landing_lines, read_prompt_catalog
+from tokenledger.sources.tables import read_gateway_log, read_landing_lines, read_model_prices, read_prompt_catalog
 
 KEYS = ["data_request_id", "ingested_at"]
 
@@ -73,6 +73,18 @@ def daily_spend_by_user(spark, data_dir):
     return spend.daily_spend_by_user(_log(spark, data_dir))
 
 
+def spend_cube(spark, data_dir):
+    return spend.spend_cube(_log(spark, data_dir), _catalog(spark, data_dir))
+
+
+def price_in_force(spark, data_dir):
+    return pricing.price_in_force(_log(spark, data_dir), read_model_prices(spark, data_dir))
+
+
+def user_session_spend(spark, data_dir):
+    return activity.user_session_spend(_log(spark, data_dir))
+
+
 def model_alias_rollup(spark, data_dir):
     return spend.model_alias_rollup(_log(spark, data_dir))
 
@@ -120,6 +132,13 @@ def model_swap_opportunities(spark, data_dir):
     return advisor.swap_opportunities(advice_stats(spark, data_dir))
 
 
+def swap_advice_confidence(spark, data_dir):
+    """Both costs and statistics are checkpointed, as each side of a swap reads them again."""
+    stats = advice_stats(spark, data_dir)
+    means = confidence.redrawn_means(confidence.cost_bins(_log(spark, data_dir), _catalog(spark, data_dir))).checkpoint()
+    return confidence.swap_advice_confidence(advisor.swap_opportunities(stats), stats, means)
+
+
 def best_swap_per_model(spark, data_dir):
     return advisor.best_swap_per_model(model_swap_opportunities(spark, data_dir))
 

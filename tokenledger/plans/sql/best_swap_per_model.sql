@@ -5,7 +5,7 @@ WITH category_model_stats AS (
          avg(g.data_quality_score) AS quality_score_mean, avg(g.data_latency_ms) AS latency_ms_mean
   FROM gateway_log g JOIN prompt_catalog c ON g.data_prompt_id = c.prompt_id
   WHERE g.data_status = 'success' AND g.data_quality_score IS NOT NULL AND NOT isnan(g.data_quality_score)
-    AND c.query_category IS NOT NULL
+    AND c.query_category IS NOT NULL AND g.data_model IS NOT NULL
   GROUP BY 1, 2),
 opps AS (
   SELECT cur.category, cur.model AS current_model, rec.model AS recommended_model,

@@ -7,9 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tokenledger import schemas
-from tokenledger.operators import advisor, ingest, spend
+from tokenledger.operators import activity, advisor, ingest, spend
 from tokenledger.operators.dedupe import BUCKET, DEFAULT_BUCKETS, latest_per_request, merge_latest, request_bucket
-from tokenledger.session import run_namespace
+from tokenledger.session import run_folder, run_namespace
 from tokenledger.sources import landing
 from tokenledger.sources.tables import (conform_to, ensure_namespace, read_gateway_log, read_landing_lines,
                                         read_prompt_catalog, register_external_table, replace_table,
@@ -179,3 +179,17 @@ def partial_log_cost_report(spark: SparkSession, data_dir: str) -> DataFrame:
     log = raw.withColumnsRenamed({c: c.removeprefix("data_") for c in raw.columns})
     replace_table(spend.token_totals(log), f"{namespace}.token_totals")
     return replace_table(spend.cost_breakdowns(log), f"{namespace}.cost_breakdowns")
+
+
+def store_day_summaries(raw: DataFrame, folder: str) -> DataFrame:
+    """Add the user summaries of the dates that ``raw`` covers to those in ``folder``; returns all that are stored.
+
+    ``raw`` needs only the rows of those dates, all of them: a date that is there already is replaced.
+    """
+    activity.day_summaries(raw).write.partitionBy("request_date").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(folder)
+    return raw.sparkSession.read.schema("row_count long, users binary, request_date date").parquet(folder)
+
+
+def distinct_users_any_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users of every span of days, from stored day summaries."""
+    return activity.users_of_every_span(store_day_summaries(read_gateway_log(spark, data_dir), run_folder(spark, "user_days")))

@@ -28,6 +28,10 @@ def read_landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "gateway_log_json")
 
 
+def read_model_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "model_prices")
+
+
 def scan_log_path(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read a stored table by its storage path, exactly as stored.
 

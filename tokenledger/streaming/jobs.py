@@ -76,3 +76,10 @@ def stream_hourly_spend_watermarked(spark: SparkSession, data_dir: str) -> DataF
     options, folder = _options(spark, "hourly_spend")
     ls.stream_hourly_spend(_log(spark, data_dir), options, f"{folder}/hourly")
     return spark.read.parquet(f"{folder}/hourly")
+
+
+def stream_feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    options, folder = _options(spark, "feed_reconciliation")
+    lines = ls.landing_line_stream(spark, f"{data_dir}/gateway_log_json.parquet", pattern=None)
+    ls.stream_feed_arrivals(_log(spark, data_dir), lines, options, folder)
+    return ls.feed_differences(spark, folder)

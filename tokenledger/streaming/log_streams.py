@@ -143,7 +143,7 @@ def stream_swap_opportunities(stream: DataFrame, catalog: DataFrame, options: St
     Each batch joins its scored successes with the fixed catalog; after every
     batch the insights table is replaced with the pairs the current state gives.
     """
-    rows = advisor.scored_successes(stream).filter(F.col("data_prompt_id").isNotNull())
+    rows = advisor.scored_successes(stream).filter(F.col("data_prompt_id").isNotNull() & F.col("data_model").isNotNull())
     labelled = (rows.join(catalog_labels(catalog), rows["data_prompt_id"] == F.col("_prompt_id"))
                 .filter(F.col("_label").isNotNull()))
     cost, lat = clean_double("data_cost"), F.col("data_latency_ms")
@@ -224,3 +224,29 @@ def stream_hourly_spend(stream: DataFrame, options: StreamOptions, path: str,
     out = hourly.select(F.col("window.start").alias("hour_start"), "model", "row_count", "total_cost")
     return _start(out.writeStream.format("parquet").option("path", path).outputMode("append"),
                   options, "hourly_spend")
+
+
+# Two feeds side by side --------------------------------------------------------------
+
+_ARRIVAL = "request_id long, arrival timestamp"
+
+
+def stream_feed_arrivals(log: DataFrame, lines: DataFrame, options: StreamOptions, folder: str) -> tuple[StreamingQuery, StreamingQuery]:
+    """Note which requests each feed delivers, and when, in two Parquet tables under ``folder``.
+
+    The feeds may deliver a request many days apart, so no stream waits for the other: a join of the two would need to
+    keep every request in memory or to give up on it after a while.
+    """
+    arrival = [F.col("data_request_id").alias("request_id"), F.col("ingested_at").alias("arrival")]
+    valid, _ = landing.parse_landing_lines(lines)
+    q1 = _start(log.select(*arrival).writeStream.format("parquet").option("path", f"{folder}/log"), options, "log_arrivals")
+    q2 = _start(valid.select(*arrival).writeStream.format("parquet").option("path", f"{folder}/landing"), options, "landing_arrivals")
+    return q1, q2
+
+
+def feed_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests that only one feed has delivered so far, with the earliest arrival there."""
+    read = lambda feed: spark.read.schema(_ARRIVAL).parquet(f"{folder}/{feed}").select("request_id", F.lit(feed).alias("feed"), "arrival")
+    ids = read("log").union(read("landing")).groupBy("request_id").agg(
+        F.min("feed").alias("found_in"), F.max("feed").alias("_other"), F.min("arrival").alias("first_arrival"))
+    return ids.filter(F.col("request_id").isNotNull() & (F.col("found_in") == F.col("_other"))).drop("_other")
