@@ -49,8 +49,8 @@ def _drawn(seed: np.ndarray, token: np.ndarray, share: np.ndarray) -> tuple[np.n
     return h, (h >> np.uint64(11)).astype(np.float64) < share * 2.0 ** 53
 
 
-def paths(texts: pa.Array, runs: int) -> pa.Array:
-    """Each text's nodes, one array per depth; a node's number also tells its parent's."""
+def paths(texts: pa.Array, runs: int, depth: int = DEPTH) -> pa.Array:
+    """Each text's nodes down to ``depth``, one array per step; a node's number also tells its parent's."""
     values, begin = shingle_sets(texts)
     size = np.diff(begin)
     owner = np.repeat(np.arange(len(size)), size)
@@ -61,7 +61,7 @@ def paths(texts: pa.Array, runs: int) -> pa.Array:
     text = np.repeat(np.arange(len(size)), runs)
     node = np.tile(mix(np.arange(2, runs + 2, dtype=np.uint64)), len(size))
     parent, levels = np.zeros(len(text), np.uint64), []
-    for _ in range(DEPTH):
+    for _ in range(depth):
         count = size[text]
         at = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + np.repeat(begin[text], count)
         from_, seed = np.repeat(text, count), np.repeat(node, count)
@@ -69,34 +69,57 @@ def paths(texts: pa.Array, runs: int) -> pa.Array:
         text, parent, node = from_[keep], seed[keep], child[keep]
         pairs = pa.StructArray.from_arrays([pa.array(x.view(np.int64)) for x in (parent, node)], ["parent", "node"])
         levels.append(pa.ListArray.from_arrays(pa.array(np.searchsorted(text, np.arange(len(size) + 1)), pa.int32()), pairs))
-    return pa.StructArray.from_arrays(levels, [f"d{i}" for i in range(DEPTH)])
+    return pa.StructArray.from_arrays(levels, [f"d{i}" for i in range(depth)])
+
+
+def _first_nodes(runs: int):
+    @F.arrow_udf("array<long>")
+    def column(texts: pa.Array) -> pa.Array:
+        def first(part: pa.Array) -> pa.Array:
+            level = paths(part, runs, 1).field("d0")
+            return pa.ListArray.from_arrays(level.offsets, level.values.field("node"))
+
+        return in_slices(texts, SLICE_BYTES, first)
+
+    return column
 
 
-def _path_column(runs: int):
+def _deeper_nodes(runs: int):
     nodes = "array<struct<parent:long,node:long>>"
 
-    @F.arrow_udf("struct<" + ",".join(f"d{i}:{nodes}" for i in range(DEPTH)) + ">")
+    @F.arrow_udf("struct<" + ",".join(f"d{i}:{nodes}" for i in range(1, DEPTH)) + ">")
     def column(texts: pa.Array) -> pa.Array:
-        return in_slices(texts, SLICE_BYTES, lambda part: paths(part, runs))
+        def deeper(part: pa.Array) -> pa.Array:
+            levels = paths(part, runs).flatten()[1:]
+            return pa.StructArray.from_arrays(levels, [f"d{i}" for i in range(1, DEPTH)])
+
+        return in_slices(texts, SLICE_BYTES, deeper)
 
     return column
 
 
-def _buckets(texts: DataFrame) -> DataFrame:
-    """Follow the paths down to buckets that are small or as deep as paths go."""
-    level = texts.select("id", "bytes", F.explode("paths.d0.node").alias("key"))
-    done = None
+def _buckets(rows: DataFrame, texts: DataFrame, runs: int) -> DataFrame:
+    """Follow the paths down to buckets that are small or as deep as paths go.
+
+    ``rows`` has ``id``, ``bytes`` and the nodes of the first step. Deeper ones are drawn from ``texts`` only now, and kept only
+    for texts in large buckets; most texts have none.
+    """
+    level = rows.select("id", "bytes", F.explode("nodes").alias("key"))
+    done, below = None, None
     for depth in range(DEPTH):
         counts = level.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-        if depth == DEPTH - 1:
-            small = level
-        else:
-            small = level.join(counts.where(f"n <= {BUCKET_ROWS}").select("key"), "key", "left_semi")
-            large = saved(counts.where(f"n > {BUCKET_ROWS}").select("key"))
-            below = texts.select("id", "bytes", F.explode(f"paths.d{depth + 1}").alias("p"))
-            level = saved(below.join(large, below.p.parent == large.key, "left_semi").select("id", "bytes", F.col("p.node").alias("key")))
+        large = saved(counts.where(f"n > {BUCKET_ROWS}").select("key")) if depth < DEPTH - 1 else None
+        last = large is None or large.isEmpty()
+        small = level if last else level.join(counts.where(f"n <= {BUCKET_ROWS}").select("key"), "key", "left_semi")
         small = small.select("key", "id", "bytes")
         done = small if done is None else done.union(small)
+        if last:
+            break
+        if below is None:
+            split = level.join(large, "key", "left_semi").select("id", "bytes").distinct()
+            below = saved(texts.select("id", _deeper_nodes(runs)("text").alias("paths")).join(split, "id"))
+        nodes = below.select("id", "bytes", F.explode(f"paths.d{depth + 1}").alias("p"))
+        level = saved(nodes.join(large, nodes.p.parent == large.key, "left_semi").select("id", "bytes", F.col("p.node").alias("key")))
     return saved(done.distinct())
 
 
@@ -108,9 +131,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     this text, itself included. Texts without a word, null ones too, are similar to nothing, yet equal
     ones share a class. Rows without an id come back with their own nulls and no links.
     """
-    text = F.coalesce(F.col(text_column), F.lit(""))
+    text, runs = F.coalesce(F.col(text_column), F.lit("")), runs_needed()
     rows = docs.select(F.col(id_column).cast("bigint").alias("id"), F.xxhash64(text).alias("h1"), F.xxhash64(text, F.lit(1)).alias("h2"),
-                       F.octet_length(text).cast("bigint").alias("bytes"), _path_column(runs_needed())(text).alias("paths"))
+                       F.octet_length(text).cast("bigint").alias("bytes"), _first_nodes(runs)(text).alias("nodes"))
     rows = saved(rows)
     copies = rows.groupBy("h1", "h2").agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
     copies = saved(copies)
@@ -118,7 +141,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     texts = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text"))
     if _repeats(rows):
         texts = texts.dropDuplicates(["id"])
-    found = similar_texts(texts, shared_buckets(_buckets(first)), shingle_sets, THRESHOLD)
+    found = similar_texts(texts, shared_buckets(_buckets(first, texts, runs)), shingle_sets, THRESHOLD)
     classes = copies.join(found, copies.first_id == found.id, "left").select(
         "h1", "h2", F.coalesce("root", "first_id").alias("class_id"), F.coalesce("links", F.lit(0)).cast("bigint").alias("links"), "copies")
     return rows.select("id", "h1", "h2").join(classes, ["h1", "h2"], "left").select(
