@@ -31,3 +31,9 @@ def test_texts(spark):
     got = {r.doc_id: r.n_pieces for r in pieces.piece_counts(docs, vocabulary).collect()}
     assert got == {i: sum(greedy(vocabulary, MARK + w) for w in (t or "").split()) for i, t in enumerate(texts)}
     assert pieces.piece_counts(docs.limit(0), []).count() == 0
+
+
+def test_invalid_bytes_and_small_slices(spark, monkeypatch):
+    monkeypatch.setattr(pieces, "SLICE_BYTES", 10)
+    rows = spark.sql("select explode(array(cast(X'61ff6220fe' as string), 'a b', null, 'abc abc abc abc', '')) as text").coalesce(1)
+    assert [r.n_pieces for r in pieces.piece_counts(rows, [pieces.WORD_START, "a", "b"]).collect()] == [6, 4, 0, 16, 0]

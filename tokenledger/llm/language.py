@@ -18,6 +18,8 @@ from tokenledger.llm.wordhash import LETTERS, chunks, flat, in_slices, split_wor
 
 #: About the most labelled documents of a language that the model is counted on; whole documents, drawn by the hash of their text.
 TRAINING_DOCUMENTS = 20_000
+#: Tasks that count the drawn documents. The draw itself keeps the scan's tasks; only what it keeps is dealt to these.
+COUNTERS = 16
 #: Log-probability that a change of language costs.
 SWITCH_PENALTY = 12.0
 BUCKETS = 1 << 15
@@ -121,7 +123,7 @@ def fit_languages(labelled: DataFrame, text_column: str = "text", lang_column: s
                                               "scripts": [s.tobytes() for _, s in sums.values()]})
 
     grams, scripts = {}, {}
-    for row in drawn.coalesce(16).mapInArrow(count, "lang string, grams binary, scripts binary").collect():
+    for row in drawn.repartition(COUNTERS).mapInArrow(count, "lang string, grams binary, scripts binary").collect():
         grams[row.lang] = grams.get(row.lang, 0) + np.frombuffer(row.grams, np.int64)
         scripts[row.lang] = scripts.get(row.lang, 0) + np.frombuffer(row.scripts, np.int64)
     languages = sorted(grams)

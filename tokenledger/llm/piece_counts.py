@@ -14,9 +14,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from tokenledger.llm.wordhash import SPACED_EXACT, flat, split_words
+from tokenledger.llm.wordhash import SPACED_EXACT, flat, in_slices, split_words
 
 WORD_START = "▁"
+#: Text bytes counted at a time.
+SLICE_BYTES = 4_000_000
 
 
 class Automaton(NamedTuple):
@@ -93,7 +95,7 @@ def _counts(texts: pa.Array, automaton: Automaton) -> pa.Array:
     words = split_words(data, offsets, SPACED_EXACT)
     _, first, inverse = np.unique(words.hashes, return_index=True, return_inverse=True)
     whole = data.tobytes()
-    pieces = np.array([count_pieces(automaton, WORD_START + whole[a:b].decode()) for a, b in zip(words.starts[first].tolist(), words.ends[first].tolist())], np.int64)
+    pieces = np.array([count_pieces(automaton, WORD_START + whole[a:b].decode(errors="surrogateescape")) for a, b in zip(words.starts[first].tolist(), words.ends[first].tolist())], np.int64)
     total = np.concatenate([[0], np.cumsum(pieces[inverse])]) if len(inverse) else np.zeros(1, np.int64)
     return pa.array(total[words.first[1:]] - total[words.first[:-1]])
 
@@ -101,7 +103,7 @@ def _counts(texts: pa.Array, automaton: Automaton) -> pa.Array:
 def _counter(sent):
     @F.arrow_udf("long")
     def counts(texts: pa.Array) -> pa.Array:
-        return _counts(texts, sent.value)
+        return in_slices(texts, SLICE_BYTES, lambda part: _counts(part, sent.value))
 
     return counts
 
@@ -110,7 +112,7 @@ def piece_counts(docs: DataFrame, pieces: list[str], text_column: str = "text",
     """``docs`` with the number of vocabulary pieces of each text.
 
     Words are runs without ASCII white space, each with the vocabulary's mark for a word start before it; pieces
-    never cross words. Null and blank texts have none. An existing column named ``output`` is replaced.
+    never cross words. Null and blank texts have none; a byte that is no valid UTF-8 counts as one piece. An existing column named ``output`` is replaced.
     """
     sent = docs.sparkSession.sparkContext.broadcast(build_automaton(pieces))
     return docs.withColumn(output, _counter(sent)(F.col(text_column)))
