@@ -5,7 +5,7 @@ Each stage takes the session, the documents that the stage before it kept, and t
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tokenledger.llm.contamination import contamination
 from tokenledger.llm.language import fit_languages, label_spans
@@ -15,11 +15,22 @@ from tokenledger.llm.sharding import shard_documents
 from tokenledger.session import run_folder
 
 
+def _packed(docs: DataFrame, *names: str) -> DataFrame:
+    """Columns ``names`` beside the others in a struct ``row``, so that results can't clash with whatever columns documents have."""
+    return docs.select(*names, F.struct(*[docs[c] for c in docs.columns if c not in names], F.lit(0).alias("_")).alias("row"))
+
+
+def _unpacked(packed: DataFrame, docs: DataFrame, *more: Column, **changed: Column) -> DataFrame:
+    """The columns of ``docs`` again, in their order, and then ``more``; those in ``changed`` get new values."""
+    inside = packed.schema["row"].dataType.names
+    own = lambda c: F.col("row")[c] if c in inside else F.col(c)
+    return packed.select(*[changed.get(c, own(c)).alias(c) for c in docs.columns], *more)
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without any letter; a missing language is filled in, with ``und`` if no document has one to learn from."""
-    lettered = docs.where(F.col("text").rlike(r"\p{L}")).withColumn("own_lang", F.col("lang"))
-    labelled = label_spans(lettered, fit_languages(docs))
-    return labelled.withColumn("lang", F.coalesce("own_lang", "lang_pred")).select(docs.columns)
+    lettered = _packed(docs.where(F.col("text").rlike(r"\p{L}")), "text")
+    return _unpacked(label_spans(lettered, fit_languages(docs)), docs, lang=F.coalesce("row.lang", "lang_pred"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,7 +43,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more is benchmark text."""
-    return contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).where("not contaminated").select(docs.columns)
+    return _unpacked(contamination(_packed(docs, "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet")).where("not contaminated"), docs)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,20 +55,21 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     taken = spans.groupBy("row_key").agg(F.sum("words").alias("taken"))
     copies = rows.where("size > 0").join(taken, "row_key", "left").groupBy(F.col("doc_id").alias("mixed_id"), F.col("source").alias("mixed_source")).agg(
         (F.coalesce(F.sum("taken"), F.lit(0)) / F.sum("size")).alias("copies"))
-    copies = copies.where("copies > 0")
-    mixed = docs.join(copies, docs.doc_id.eqNullSafe(copies.mixed_id) & docs.source.eqNullSafe(copies.mixed_source))
+    copies, rows = copies.where("copies > 0"), _packed(docs, "doc_id", "source", "text")
+    mixed = rows.join(copies, rows.doc_id.eqNullSafe(copies.mixed_id) & rows.source.eqNullSafe(copies.mixed_source))
     draw = F.pmod(F.xxhash64(F.lit("copies"), "doc_id", "text"), F.lit(1 << 30)) / F.lit(1 << 30)
     times = F.floor(F.col("copies") + draw).cast("int")
-    return mixed.withColumn("time", F.explode(F.array_repeat(F.lit(1), times))).select(docs.columns)
+    return _unpacked(mixed.withColumn("time", F.explode(F.array_repeat(F.lit(1), times))), docs)
 
 
 def place_in_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each document's shard."""
-    text = F.coalesce(F.col("text"), F.lit(""))
-    key = F.struct("doc_id", F.crc32(text.cast("binary")).alias("text_crc32"))
+    """Add each document's shard, in place of any column ``shard`` that it has."""
+    docs = docs.drop("shard")
+    crc = F.crc32(F.coalesce(F.col("text"), F.lit("")).cast("binary"))
     places = shard_documents(docs).groupBy(F.struct("doc_id", "text_crc32").alias("place")).agg(F.min("shard").alias("shard"))
-    keyed = docs.withColumn("key", key)
-    return keyed.join(places, keyed.key.eqNullSafe(places.place)).select(*docs.columns, "shard")
+    keyed = _packed(docs, "doc_id", "text").withColumn("key", F.struct("doc_id", crc.alias("text_crc32")))
+    placed = keyed.join(places, keyed.key.eqNullSafe(places.place))
+    return _unpacked(placed, docs, F.col("shard"))
 
 
 STAGES = [
