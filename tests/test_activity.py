@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from frames import catalog, gateway_rows
 from tokenledger.functions.timestamps import parse_request_time, utc_date
 from tokenledger.operators import activity, advisor, confidence, pricing
+from tokenledger.operators.dedupe import latest_per_request
 from tokenledger.plans import reports, storage
 from tokenledger.session import run_folder
 from tokenledger.sources.tables import read_gateway_log
@@ -91,3 +92,32 @@ def test_requests_without_a_model_support_no_advice(spark):
     stats = advisor.category_model_stats(gateway_rows(spark, rows), catalog(spark, [(1, "writing")]))
     assert {r.model for r in stats.collect()} == {"a", "b"}
     assert [(r.current_model, r.recommended_model) for r in advisor.swap_opportunities(stats).collect()] == [("a", "b")]
+
+
+def test_ranks_solve_the_equations(spark, sf001):
+    """Against one pass over each user's requests and a dense matrix."""
+    log = read_gateway_log(spark, sf001)
+    rows = latest_per_request(log).select("data_user_id", parse_request_time("data_timestamp").alias("t"), "data_request_id", "data_model").dropna().collect()
+    rows = sorted((r.data_user_id, r.t, r.data_request_id, r.data_model.strip().lower()) for r in rows)
+    models = sorted({r[3] for r in rows}) + ["alone"]
+    m = np.zeros((len(models), len(models)))
+    for a, b in zip(rows, rows[1:]):
+        if a[0] == b[0] and a[3] != b[3]:
+            m[models.index(a[3]), models.index(b[3])] += 1
+    out, n = m.sum(axis=1), len(models)
+    share = np.where(out[:, None] > 0, m / np.maximum(out, 1)[:, None], 1 / n)
+    rank = np.linalg.solve(np.eye(n) - 0.85 * share.T, np.full(n, 0.15 / n))
+    found, moves = activity.model_moves(log)
+    found = activity.migration_rank(found.union(spark.createDataFrame([("alone",)], "model string")), moves.checkpoint()).collect()
+    assert len(found) == n
+    for row in found:
+        i = models.index(row.model)
+        assert (row.moves_in, row.moves_out) == (m[:, i].sum(), out[i]) and row["rank"] == pytest.approx(rank[i], rel=1e-9)
+
+
+def test_classifier_writes_its_own_accuracy(spark, monkeypatch, sf001):
+    saved = []
+    monkeypatch.setattr(reports, "replace_table", lambda df, name: saved.append((name, df.collect())))
+    assert reports.prompt_category_classifier(spark, sf001).columns[-1] == "predicted_category"
+    (name, rows), = saved
+    assert name.endswith(".prompt_classifier_accuracy") and rows

@@ -9,8 +9,9 @@ from tokenledger.functions.draws import keyed_uniform
 from tokenledger.functions.values import clean_double, sum_or_zero, total_tokens
 from tokenledger.operators import activity, advisor, confidence, history, ingest, learn, pricing, profile, sketches, spend, synth
 from tokenledger.operators.dedupe import duplicate_report, latest_per_request
+from tokenledger.session import run_namespace
 from tokenledger.sources import landing
-from tokenledger.sources.tables import read_gateway_log, read_landing_lines, read_model_prices, read_prompt_catalog
+from tokenledger.sources.tables import read_gateway_log, read_landing_lines, read_model_prices, read_prompt_catalog, replace_table
 
 KEYS = ["data_request_id", "ingested_at"]
 
@@ -85,6 +86,11 @@ def user_session_spend(spark, data_dir):
     return activity.user_session_spend(_log(spark, data_dir))
 
 
+def model_migration_rank(spark, data_dir):
+    models, moves = activity.model_moves(_log(spark, data_dir))
+    return activity.migration_rank(models, moves.checkpoint())
+
+
 def model_alias_rollup(spark, data_dir):
     return spend.model_alias_rollup(_log(spark, data_dir))
 
@@ -324,7 +330,10 @@ def model_token_price_fit(spark, data_dir):
 
 
 def prompt_category_classifier(spark, data_dir):
-    model = learn.fit_category_classifier(_catalog(spark, data_dir))
+    """Predictions for every logged prompt; the same model's holdout accuracy goes to table ``prompt_classifier_accuracy``."""
+    catalog = _catalog(spark, data_dir)
+    model = learn.fit_category_classifier(catalog)
+    replace_table(learn.classifier_accuracy(model, catalog), f"{run_namespace(spark, 'classifier')}.prompt_classifier_accuracy")
     rows = _log(spark, data_dir).filter(F.col("data_query_text").isNotNull()).select(
         *KEYS, F.col("data_query_text").alias("query_text"))
     return learn.predict_category(model, rows).select(*KEYS, "predicted_category")
