@@ -12,6 +12,8 @@ import pytest
 from pyspark.sql import Window, functions as F
 
 from support import assert_same_rows, spark_result
+from tokenledger.functions.timestamps import parse_request_time, utc_date
+from tokenledger.functions.values import clean_double
 from tokenledger.operators import advisor, spend
 from tokenledger.operators.dedupe import latest_per_request
 from tokenledger.operators import profile
@@ -149,3 +151,29 @@ def test_feed_differences_after_restart(spark, sf001, run):
     found = ls.feed_differences(spark, f"{run}/arrivals").collect()
     assert len(found) == len(expected) and set(map(tuple, found)) == expected
     assert len(log.keys() & landed.keys()) > 0
+
+
+def plain_alerts(rows, budget):
+    """The same alerts from one loop over all records in order of arrival."""
+    seen, spent, alerts = set(), {}, {}
+    for r in sorted(rows, key=lambda r: (r.ingested_at, r.data_request_id)):
+        if r.data_request_id in seen:
+            continue
+        seen.add(r.data_request_id)
+        if r.day is None or r.data_user_id is None or r.micros is None:
+            continue
+        key = (r.data_user_id, r.day)
+        spent[key] = spent.get(key, 0) + r.micros
+        if spent[key] > budget * 1e6 and key not in alerts:
+            alerts[key] = (*key, r.data_request_id, r.ingested_at, spent[key] / 1e6)
+    return set(alerts.values())
+
+
+@pytest.mark.parametrize("budget", [0.1, 0.03])
+def test_budget_alerts_after_restart(spark, odd, run, budget):
+    raw = read_gateway_log(spark, odd)
+    two_runs(spark, raw, "ingested_at", run, lambda o: ls.stream_budget_alerts(stream_of(spark, run), o, f"{run}/out", budget))
+    rows = raw.select("data_request_id", "ingested_at", "data_user_id", utc_date(parse_request_time("data_timestamp")).alias("day"),
+                      F.round(clean_double("data_cost") * 1_000_000).cast("long").alias("micros")).collect()
+    expected, found = plain_alerts(rows, budget), ls.budget_alerts(spark, f"{run}/out").collect()
+    assert len(found) == len(expected) > 10 and {tuple(r) for r in found} == expected

@@ -83,3 +83,9 @@ def stream_feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = ls.landing_line_stream(spark, f"{data_dir}/gateway_log_json.parquet", pattern=None)
     ls.stream_feed_arrivals(_log(spark, data_dir), lines, options, folder)
     return ls.feed_differences(spark, folder)
+
+
+def stream_budget_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    options, folder = _options(spark, "budget_alerts")
+    ls.stream_budget_alerts(_log(spark, data_dir), options, folder)
+    return ls.budget_alerts(spark, folder)

@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tokenledger import schemas
-from tokenledger.functions.timestamps import parse_request_time, seconds_between
+from tokenledger.functions.timestamps import parse_request_time, seconds_between, utc_date
 from tokenledger.functions.values import clean_double
 from tokenledger.operators import advisor
 from tokenledger.operators.dedupe import DEFAULT_BUCKETS
@@ -250,3 +250,53 @@ def feed_differences(spark: SparkSession, folder: str) -> DataFrame:
     ids = read("log").union(read("landing")).groupBy("request_id").agg(
         F.min("feed").alias("found_in"), F.max("feed").alias("_other"), F.min("arrival").alias("first_arrival"))
     return ids.filter(F.col("request_id").isNotNull() & (F.col("found_in") == F.col("_other"))).drop("_other")
+
+
+# Alerts ----------------------------------------------------------------------------------
+
+DAILY_BUDGET = 0.10
+_SPENT = "user_id string, request_date date, micros long"
+_ALERT = "user_id string, request_date date, request_id long, alerted_at timestamp, spend double"
+
+
+def _earlier(spark: SparkSession, folder: str, schema: str, batch_id: int) -> DataFrame:
+    """What the batches before ``batch_id`` wrote; a batch that runs again does not see its own first try."""
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{folder}/batch=-1")
+    return spark.read.schema(f"{schema}, batch long").parquet(folder).filter(F.col("batch") < batch_id).drop("batch")
+
+
+def budget_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """All alerts so far, one per user and UTC date."""
+    return _earlier(spark, f"{folder}/alerts", _ALERT, (1 << 63) - 1)
+
+
+def stream_budget_alerts(stream: DataFrame, options: StreamOptions, folder: str, budget: float = DAILY_BUDGET) -> StreamingQuery:
+    """Alert once when a user's requests of a UTC date have cost more than ``budget`` dollars; alerts go to ``folder``.
+
+    The log must arrive in ``ingested_at`` order. A request counts once, as it arrived first, even if copies or
+    corrections follow days later: the stream's state holds every request id with the batch that brought it. Each
+    batch adds up its new requests in order of arrival, on top of what earlier batches spent, for users without an alert on
+    that date. A batch writes to folders of its own, so one that runs again after a failure changes nothing.
+    """
+    ts = parse_request_time("data_timestamp")
+    arrival = F.struct("ingested_at", F.col("data_user_id").alias("user_id"), utc_date(ts).alias("request_date"),
+                       F.round(clean_double("data_cost") * 1_000_000).cast("long").alias("micros"))
+    # Within a batch the current time stands still, so a request is new if it has been seen at one time only.
+    requests = stream.select(F.col("data_request_id").alias("request_id"), arrival.alias("arrival"), F.current_timestamp().alias("seen"))
+    requests = requests.groupBy("request_id").agg(F.min("arrival").alias("arrival"), F.min("seen").alias("since"), F.max("seen").alias("seen"))
+    day = ["user_id", "request_date"]
+
+    def alert(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        new = batch.filter("since = seen").select("request_id", "arrival.*").dropna(subset=[*day, "micros"])
+        new = new.join(_earlier(spark, f"{folder}/alerts", _ALERT, batch_id), day, "left_anti").checkpoint()
+        spent = _earlier(spark, f"{folder}/spent", _SPENT, batch_id).groupBy(*day).agg(F.sum("micros").alias("before"))
+        so_far = Window.partitionBy(*day).orderBy("ingested_at", "request_id")
+        total = F.coalesce("before", F.lit(0)) + F.sum("micros").over(so_far.rowsBetween(Window.unboundedPreceding, 0))
+        over = new.join(spent, day, "left").withColumn("total", total).filter(F.col("total") > round(budget * 1_000_000))
+        first = over.withColumn("place", F.row_number().over(so_far)).filter("place = 1").select(
+            *day, "request_id", F.col("ingested_at").alias("alerted_at"), (F.col("total") / 1_000_000).alias("spend"))
+        new.groupBy(*day).agg(F.sum("micros").alias("micros")).write.mode("overwrite").parquet(f"{folder}/spent/batch={batch_id}")
+        first.write.mode("overwrite").parquet(f"{folder}/alerts/batch={batch_id}")
+
+    return _start(requests.writeStream.outputMode("update").foreachBatch(alert), options, "budget_alerts")
