@@ -86,12 +86,14 @@ def migration_rank(models: DataFrame, moves: DataFrame, damping: float = 0.85, r
     arriving = moves.groupBy("taken").agg(F.sum("moves").alias("moves_in"))
     matrix = moves.join(leaving, "left").select("left", "taken", (damping * F.col("moves") / F.col("moves_out")).alias("share")).checkpoint()
     ranks = models.select("model", F.lit(1.0).alias("rank")).checkpoint()
-    for _ in range(rounds):
+    for left in reversed(range(rounds)):
         passed = matrix.join(ranks, matrix["left"] == ranks["model"]).select("taken", F.col("rank") * F.col("share"))
-        ranks = ranks.union(passed).groupBy("model").agg(F.sum("rank").alias("rank")).checkpoint()
+        ranks = ranks.union(passed).groupBy("model").agg(F.sum("rank").alias("rank"))
+        if not left:
+            break
         then = matrix.select(F.col("left").alias("taken"), F.col("taken").alias("end"), F.col("share").alias("next"))
         matrix = matrix.join(then, "taken").groupBy("left", F.col("end").alias("taken")).agg(F.sum(F.col("share") * F.col("next")).alias("share")).checkpoint()
-    none = lambda c: F.coalesce(c, F.lit(0)).alias(c)
+    ranks, none = ranks.checkpoint(), lambda c: F.coalesce(c, F.lit(0)).alias(c)
     out = (ranks.join(arriving, ranks["model"] == arriving["taken"], "left").join(leaving, ranks["model"] == leaving["left"], "left")
            .crossJoin(ranks.agg(F.sum("rank").alias("_all"))))
     return out.select("model", none("moves_in"), none("moves_out"), (F.col("rank") / F.col("_all")).alias("rank"))
