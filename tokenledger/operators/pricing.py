@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from tokenledger.functions import text as tx
-from tokenledger.functions.timestamps import parse_request_time, utc_hour
+from tokenledger.functions.timestamps import parse_request_time, utc_date, utc_hour
+from tokenledger.functions.values import clean_double
 from tokenledger.operators.dedupe import latest_per_request
 
 
@@ -46,3 +47,29 @@ def price_in_force(raw: DataFrame, prices: DataFrame) -> DataFrame:
         price_in.alias("input_usd_per_mtok"), price_out.alias("output_usd_per_mtok"),
         ((F.col("data_input_tokens") * price_in + F.col("data_output_tokens") * price_out) / F.lit(1e6)).alias("list_cost"),
         F.col("data_cost").alias("billed_cost"))
+
+
+def billing_differences(raw: DataFrame, prices: DataFrame) -> DataFrame:
+    """Every current request with its billed and list cost, their ``difference``, and a ``reason`` if it can't be audited.
+
+    Differences are rounded to ten decimals, so that float noise counts as none. Reasons, the first that holds:
+    no readable time, no model, no billed cost, no price in force, no list cost (tokens or a price are missing).
+    """
+    time = parse_request_time("data_timestamp")
+    current = latest_per_request(raw.select("data_request_id", "ingested_at", "data_timestamp", "data_model"))
+    unplaced = current.filter(time.isNull() | F.col("data_model").isNull()).select(
+        F.col("data_request_id").alias("request_id"), time.alias("request_time"), _model("data_model").alias("model"),
+        F.when(time.isNull(), "no readable time").otherwise("no model").alias("reason"))
+    billed, listed = clean_double("billed_cost"), clean_double("list_cost")
+    priced = price_in_force(raw, prices).withColumns({
+        "difference": F.round(billed - listed, 10),
+        "reason": F.when(billed.isNull(), "no billed cost").when(F.col("price_id").isNull(), "no price in force").when(listed.isNull(), "no list cost")})
+    return priced.unionByName(unplaced, allowMissingColumns=True)
+
+
+def billing_audit(audited: DataFrame) -> DataFrame:
+    """Per model and UTC date, what was billed, what the price list asks for, and how far bills lie above and below it."""
+    return audited.groupBy("model", utc_date("request_time").alias("request_date")).agg(
+        F.count(F.lit(1)).alias("request_count"), F.sum("billed_cost").alias("billed_cost"), F.sum("list_cost").alias("list_cost"),
+        F.sum(F.greatest("difference", F.lit(0.0))).alias("overcharge"),
+        F.sum(F.greatest(-F.col("difference"), F.lit(0.0))).alias("undercharge"))

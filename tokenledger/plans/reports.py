@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tokenledger.functions import text as tx
 from tokenledger.functions.draws import keyed_uniform
 from tokenledger.functions.values import clean_double, sum_or_zero, total_tokens
-from tokenledger.operators import activity, advisor, confidence, history, ingest, learn, pricing, profile, sketches, spend, synth
+from tokenledger.operators import activity, advisor, confidence, history, ingest, learn, pricing, profile, prompts, sketches, spend, synth
 from tokenledger.operators.dedupe import duplicate_report, latest_per_request
 from tokenledger.session import run_namespace
 from tokenledger.sources import landing
@@ -348,6 +348,10 @@ def quality_score_regressor(spark, data_dir):
     return learn.quality_predictions(_log(spark, data_dir), _catalog(spark, data_dir))
 
 
+def prompt_phrase_sets(spark, data_dir):
+    return prompts.phrase_sets(_log(spark, data_dir))
+
+
 # Synthetic data ------------------------------------------------------------------
 
 def synthetic_prompts(spark, data_dir, seed: int = synth.DEFAULT_SEED):
