@@ -28,7 +28,9 @@ def expected(text, items, window=13):
     return len(own), len(hit), found
 
 
-def test_report_equals_plain_search(spark):
+@pytest.mark.parametrize("block_chars", [c.BLOCK_CHARS, 100])
+def test_report_equals_plain_search(spark, monkeypatch, block_chars):
+    monkeypatch.setattr(c, "BLOCK_CHARS", block_chars)
     rng = np.random.default_rng(5)
     draw = lambda n: " ".join(rng.choice(["a", "b", "É", "7"], n))
     items = [(i, draw(n)) for i, n in enumerate([1, 5, 13, 14, 30, 40, 40])] + [(7, None), (8, ""), (9, " ,"), (10, draw(60))]

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
+from tokenledger.llm.numbering import written
 from tokenledger.llm.wordhash import ALNUM, flat, in_slices, split_words
 
 #: Words of one suffix array: positions and ranks fit in 21 bits each, so that they sort as one integer.
@@ -176,11 +177,18 @@ def verbatim_matches(docs: DataFrame, benchmark: DataFrame, text_column: str = "
     counts from ``window`` words on; a shorter test text must occur whole. Null and wordless texts on
     either side match nothing. Repeated documents and repeated test texts each get their own matches.
     An existing column named ``output`` is replaced.
+
+    If the test texts make several blocks, the matches of one are written before the next is sent, so that tasks hold one at a time.
     """
-    spark = docs.sparkSession
-    found = [_matcher(spark.sparkContext.broadcast(prepare(ids, texts, window)), window)(F.col(text_column))
-             for ids, texts in _blocks(benchmark, item_id, item_text)]
-    return docs.withColumn(output, F.concat(*found) if found else F.array().cast(MATCHES))
+    context, sent = docs.sparkSession.sparkContext, None
+    for ids, texts in _blocks(benchmark, item_id, item_text):
+        if sent is not None:
+            docs = written(docs)
+            sent.unpersist()
+        earlier, sent = sent, context.broadcast(prepare(ids, texts, window))
+        matches = _matcher(sent, window)(F.col(text_column))
+        docs = docs.withColumn(output, matches if earlier is None else F.concat(output, matches))
+    return docs if sent is not None else docs.withColumn(output, F.array().cast(MATCHES))
 
 
 def covered_words(matches: Column) -> Column:
