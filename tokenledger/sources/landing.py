@@ -1,6 +1,6 @@
 """Landed JSON log lines: validate against the record schema and flatten to the gateway layout.
 
-Each payload is parsed once into a VARIANT, which keeps every value's JSON
+Each payload is parsed into a VARIANT, which keeps every value's JSON
 type. That lets the validator tell a number from a number written as a
 string, which a plain cast would silently accept.
 """
@@ -43,20 +43,21 @@ def with_record(lines: DataFrame, payload: str = "payload") -> DataFrame:
     missing_field, wrong_type; NULL for a valid record.
     """
     text = F.col(payload)
-    parsed = f"try_parse_json({payload})"
+    # The parser stops after the first value, but only exactly one complete value is valid both in a list and in
+    # an object. The fields are read from the list.
+    listed = f"try_parse_json('[' || {payload} || ']')"
     # One projection parses the payload and reads every field's JSON type;
     # Spark evaluates the repeated parse once per row there. The projection
     # also holds a nondeterministic column: filters written with ``_where``
     # reference it, so they are neither pushed below the parse (where each
     # check would parse the payload again) nor able to let it be pruned.
-    kinds = [F.expr(f"schema_of_variant(variant_get({parsed}, '$.data.{name}'))").alias(f"_kind_{name}")
+    kinds = [F.expr(f"schema_of_variant(variant_get({listed}, '$[0].data.{name}'))").alias(f"_kind_{name}")
              for name, _, _, _ in schemas.RECORD_FIELDS]
     df = lines.select(
-        "*", F.expr(parsed).alias("_record"),
-        F.expr(f"schema_of_variant({parsed})").alias("_kind_record"),
-        F.expr(f"schema_of_variant(variant_get({parsed}, '$.data'))").alias("_kind_data"),
-        # The parser stops after the first value. Only exactly one complete value is valid both in a list and in an object.
-        F.expr(f"try_parse_json('[' || {payload} || ']') IS NOT NULL AND try_parse_json('{{\"v\":' || {payload} || '}}') IS NOT NULL").alias("_whole"),
+        "*", F.expr(f"variant_get({listed}, '$[0]')").alias("_record"),
+        F.expr(f"schema_of_variant(variant_get({listed}, '$[0]'))").alias("_kind_record"),
+        F.expr(f"schema_of_variant(variant_get({listed}, '$[0].data'))").alias("_kind_data"),
+        F.expr(f"{listed} IS NOT NULL AND try_parse_json('{{\"v\":' || {payload} || '}}') IS NOT NULL").alias("_whole"),
         *kinds, F.rand(0).alias("_parse_barrier"))
     missing = F.lit(False)
     wrong = F.lit(False)
