@@ -58,11 +58,8 @@ def finish_stats(partials: DataFrame, keys: list[str]) -> DataFrame:
         safe_div(F.col("_lat_sum").cast("double"), "_lat_n").alias("latency_ms_mean"))
 
 
-def category_model_stats(raw: DataFrame, catalog: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
-    """Per catalog category and model: cost mean/sum/count, quality mean and latency mean.
-
-    Requests without a model belong to no group, so no advice rests on them. ``by`` names further columns of
-    ``raw`` to group by, which come first in the result.
+def category_model_partials(raw: DataFrame, catalog: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Partial sums for :func:`finish_stats` with their ``category`` and ``model``, possibly several rows for each.
 
     Scored successes are reduced to partial sums per (prompt id, model) before
     the join with the catalog, so the join's input grows with the number of
@@ -71,9 +68,17 @@ def category_model_stats(raw: DataFrame, catalog: DataFrame, by: tuple[str, ...]
     rows = scored_successes(raw).filter(F.col("data_prompt_id").isNotNull() & F.col("data_model").isNotNull())
     partials = _partials(rows, [*by, F.col("data_prompt_id").alias("_prompt_id"),
                                 F.col("data_model").alias("model")], RAW_NAMES)
-    labelled = (partials.join(catalog_labels(catalog), "_prompt_id")
-                .filter(F.col("_label").isNotNull()).withColumnRenamed("_label", "category"))
-    return finish_stats(labelled, [*by, "category", "model"])
+    return (partials.join(catalog_labels(catalog), "_prompt_id")
+            .filter(F.col("_label").isNotNull()).withColumnRenamed("_label", "category").drop("_prompt_id"))
+
+
+def category_model_stats(raw: DataFrame, catalog: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Per catalog category and model: cost mean/sum/count, quality mean and latency mean.
+
+    Requests without a model belong to no group, so no advice rests on them. ``by`` names further columns of
+    ``raw`` to group by, which come first in the result.
+    """
+    return finish_stats(category_model_partials(raw, catalog, by), [*by, "category", "model"])
 
 
 def category_model_stats_of_log(log: DataFrame) -> DataFrame:

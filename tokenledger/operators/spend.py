@@ -36,8 +36,8 @@ def cost_by_user(raw: DataFrame, user: str = "data_user_id", cost: str = COST) -
             .agg(*spend_columns(cost)))
 
 
-def cost_by_category(raw: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Spend per catalog label of the row's prompt.
+def category_sums(raw: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Sum and count of cost per catalog label (``category``), without the means that cannot be added up.
 
     Rows are first reduced to one partial sum per prompt id, so the join with
     the catalog handles one row per used prompt rather than one per request.
@@ -47,10 +47,18 @@ def cost_by_category(raw: DataFrame, catalog: DataFrame) -> DataFrame:
                   .groupBy(F.col("data_prompt_id").alias("_prompt_id"))
                   .agg(F.sum(c).alias("_sum"), F.count(c).alias("_count")))
     labelled = per_prompt.join(catalog_labels(catalog), "_prompt_id").filter(F.col("_label").isNotNull())
-    return labelled.groupBy(F.col("_label").alias("category")).agg(
-        F.coalesce(F.sum("_sum"), F.lit(0.0)).alias("total_cost"),
-        safe_div(F.sum("_sum"), F.sum("_count")).alias("avg_cost"),
-        F.coalesce(F.sum("_count"), F.lit(0)).cast("long").alias("request_count"))
+    return labelled.groupBy(F.col("_label").alias("category")).agg(F.sum("_sum").alias("_sum"), F.sum("_count").alias("_count"))
+
+
+def finish_category_sums(sums: DataFrame) -> DataFrame:
+    """Total, mean and count of cost from :func:`category_sums`."""
+    return sums.select("category", F.coalesce("_sum", F.lit(0.0)).alias("total_cost"),
+                       safe_div("_sum", "_count").alias("avg_cost"), F.col("_count").alias("request_count"))
+
+
+def cost_by_category(raw: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Spend per catalog label of the row's prompt."""
+    return finish_category_sums(category_sums(raw, catalog))
 
 
 def cost_by_category_column(log: DataFrame, category: str = "query_category", cost: str = "cost") -> DataFrame:

@@ -1,7 +1,7 @@
 """Streaming jobs over arriving gateway-log and landing-line files.
 
-Aggregations keep their state in the query checkpoint and replace a small
-result table after each micro-batch. Row-routing jobs append through Spark's
+Aggregations replace a small result table after each micro-batch, from state in
+the query checkpoint or from totals carried from batch to batch. Row-routing jobs append through Spark's
 file sink, whose commit log makes each row land exactly once across restarts.
 """
 
@@ -15,10 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tokenledger import schemas
 from tokenledger.functions.timestamps import parse_request_time, seconds_between, utc_date
 from tokenledger.functions.values import clean_double
-from tokenledger.operators import advisor
+from tokenledger.operators import advisor, spend
 from tokenledger.operators.dedupe import DEFAULT_BUCKETS
-from tokenledger.operators.lookup import catalog_labels
-from tokenledger.operators.spend import spend_columns
 from tokenledger.sources import landing
 
 LATE_AFTER_SECONDS = 3600
@@ -74,16 +72,34 @@ def landing_line_stream(spark: SparkSession, folder: str, pattern: str | None =
     return file_stream(spark, folder, schemas.GATEWAY_LOG_JSON, pattern, max_files_per_trigger)
 
 
-def _replace_each_batch(table: str, shape=None):
+def _replace(table: str, rows: DataFrame) -> None:
+    rows.sparkSession.sql(f"CREATE NAMESPACE IF NOT EXISTS {'.'.join(table.split('.')[:-1])}")
+    rows.write.mode("overwrite").saveAsTable(table)
+
+
+def _carry_totals(folder: str, table: str, reduce, merge, finish):
+    """Keep ``table`` current from small totals that pass from batch to batch.
+
+    ``reduce`` turns a batch into partial totals, ``merge`` combines these with the totals after the batch before, and
+    ``finish`` makes the table from the result. A batch writes its totals to a folder of its own and reads
+    only the one before, so a batch that runs again after a failure counts once.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = shape(batch) if shape else batch
-        spark = batch.sparkSession
-        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {'.'.join(table.split('.')[:-1])}")
-        out.write.mode("overwrite").saveAsTable(table)
+        spark, totals = batch.sparkSession, reduce(batch)
+        if batch_id > 0:
+            totals = totals.unionByName(spark.read.schema(totals.schema).parquet(f"{folder}/batch={batch_id - 1}"))
+        merge(totals).write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
+        _replace(table, finish(spark.read.parquet(f"{folder}/batch={batch_id}")))
+
     return write
 
 
-# Aggregations with state in the checkpoint --------------------------------------
+def _sums(*keys: str):
+    """A merge that adds up every column but the keys."""
+    return lambda totals: totals.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in totals.columns if c not in keys])
+
+
+# Aggregations --------------------------------------------------------------------
 
 def stream_cost_by_model(stream: DataFrame, options: StreamOptions, table: str) -> StreamingQuery:
     """Per-model spend kept current in ``table`` (replaced after every batch)."""
@@ -91,72 +107,77 @@ def stream_cost_by_model(stream: DataFrame, options: StreamOptions, table: str)
     totals = (stream.filter(F.col("data_model").isNotNull()).groupBy(F.col("data_model").alias("model"))
               .agg(F.coalesce(F.sum(c), F.lit(0.0)).alias("total_cost"), F.avg(c).alias("avg_cost"),
                    F.count(c).alias("request_count")))
-    writer = totals.writeStream.outputMode("complete").foreachBatch(_replace_each_batch(table))
+    writer = totals.writeStream.outputMode("complete").foreachBatch(lambda batch, _: _replace(table, batch))
     return _start(writer, options, "cost_by_model")
 
 
 def stream_cost_by_category(stream: DataFrame, catalog: DataFrame, options: StreamOptions, table: str) -> StreamingQuery:
-    """Spend per catalog category kept current in ``table``; requests without a label are left out."""
-    rows = stream.filter(F.col("data_prompt_id").isNotNull())
-    labelled = rows.join(catalog_labels(catalog), rows["data_prompt_id"] == F.col("_prompt_id")).filter(F.col("_label").isNotNull())
-    totals = labelled.groupBy(F.col("_label").alias("category")).agg(*spend_columns())
-    writer = totals.writeStream.outputMode("complete").foreachBatch(_replace_each_batch(table))
-    return _start(writer, options, "cost_by_category")
+    """Spend per catalog category kept current in ``table``; requests without a label are left out.
+
+    Each batch is summed per prompt before it meets the catalog, so a prompt that many requests use is one row.
+    """
+    write = _carry_totals(f"{options.checkpoint}/cost_by_category_totals", table,
+                          lambda batch: spend.category_sums(batch, catalog), _sums("category"), spend.finish_category_sums)
+    return _start(stream.writeStream.foreachBatch(write), options, "cost_by_category_sums")
+
+
+def _summary_totals(changed: DataFrame) -> DataFrame:
+    """Totals so far and newly seen users and models, from the state entries that a batch changed."""
+    new = F.col("_since") == F.col("_seen")
+    return changed.agg(
+        F.count_if((F.col("dimension") == "user") & new).alias("users"), F.count_if((F.col("dimension") == "model") & new).alias("models"),
+        *[F.max(F.when(F.col("dimension") == "all", F.col(c))).alias(c) for c in ("_rows", "_min_ts", "_max_ts", "_cost_sum", "_cost_n")])
+
+
+def _merged_summary(totals: DataFrame) -> DataFrame:
+    latest = [F.max_by(c, "_rows").alias(c) for c in ("_min_ts", "_max_ts", "_cost_sum", "_cost_n")]
+    return totals.agg(F.sum("users").alias("users"), F.sum("models").alias("models"), F.max("_rows").alias("_rows"), *latest)
 
 
-def _summary_of_state(state: DataFrame) -> DataFrame:
-    return state.agg(
-        F.sum(F.when(F.col("dimension") == "all", F.col("_rows"))).cast("long").alias("total_records"),
-        F.count_if(F.col("dimension") == "user").cast("long").alias("unique_users"),
-        F.count_if(F.col("dimension") == "model").cast("long").alias("unique_models"),
-        F.min("_min_ts").alias("date_min"), F.max("_max_ts").alias("date_max"),
-        F.coalesce(F.sum("_cost_sum"), F.lit(0.0)).alias("total_cost"),
-        F.try_divide(F.sum("_cost_sum"), F.sum("_cost_n")).alias("avg_cost_per_request"))
+def _finished_summary(totals: DataFrame) -> DataFrame:
+    return totals.select(
+        F.col("_rows").alias("total_records"), F.col("users").alias("unique_users"), F.col("models").alias("unique_models"),
+        F.col("_min_ts").alias("date_min"), F.col("_max_ts").alias("date_max"),
+        F.coalesce("_cost_sum", F.lit(0.0)).alias("total_cost"), F.try_divide("_cost_sum", "_cost_n").alias("avg_cost_per_request"))
 
 
 def stream_dataset_summary(stream: DataFrame, options: StreamOptions, table: str) -> StreamingQuery:
     """The validation summary kept current; distinct users and models are exact state keys.
 
     Each row contributes one 'all' entry plus one key entry for its user and
-    one for its model, so the state holds each distinct value exactly once.
+    one for its model, so the state holds each distinct value exactly once. A batch
+    hands on only the entries that it changed, and those it saw first add to the counts.
     """
     ts = parse_request_time("data_timestamp")
     rows = stream.select(ts.alias("_ts"), clean_double("data_cost").alias("_cost"), "data_user_id", "data_model")
     stacked = rows.select(
         F.stack(F.lit(3), F.lit("all"), F.lit(""), F.lit("user"), F.col("data_user_id"),
-                F.lit("model"), F.col("data_model")).alias("dimension", "value"), "_ts", "_cost"
+                F.lit("model"), F.col("data_model")).alias("dimension", "value"), "_ts", "_cost", F.current_timestamp().alias("_now")
     ).filter(F.col("value").isNotNull())
     is_all = F.col("dimension") == "all"
+    # Within a batch the current time stands still, so a key is new if it has been seen at one time only.
     state = stacked.groupBy("dimension", "value").agg(
+        F.min("_now").alias("_since"), F.max("_now").alias("_seen"),
         F.count(F.lit(1)).alias("_rows"), F.min(F.when(is_all, F.col("_ts"))).alias("_min_ts"),
         F.max(F.when(is_all, F.col("_ts"))).alias("_max_ts"),
         F.sum(F.when(is_all, F.col("_cost"))).alias("_cost_sum"),
         F.count(F.when(is_all, F.col("_cost"))).alias("_cost_n"))
-    writer = state.writeStream.outputMode("complete").foreachBatch(_replace_each_batch(table, _summary_of_state))
-    return _start(writer, options, "dataset_summary")
+    write = _carry_totals(f"{options.checkpoint}/dataset_summary_totals", table, _summary_totals, _merged_summary, _finished_summary)
+    return _start(state.writeStream.outputMode("update").foreachBatch(write), options, "dataset_summary_changes")
 
 
 def stream_swap_opportunities(stream: DataFrame, catalog: DataFrame, options: StreamOptions,
                               insights_table: str) -> StreamingQuery:
-    """Substitution advice kept current: per (category, model) partial sums are the state.
+    """Substitution advice kept current from partial sums per (category, model).
 
-    Each batch joins its scored successes with the fixed catalog; after every
-    batch the insights table is replaced with the pairs the current state gives.
+    Each batch sums its scored successes per prompt and model and joins these sums with the fixed
+    catalog; after every batch the insights table is replaced with the pairs that the totals give.
     """
-    rows = advisor.scored_successes(stream).filter(F.col("data_prompt_id").isNotNull() & F.col("data_model").isNotNull())
-    labelled = (rows.join(catalog_labels(catalog), rows["data_prompt_id"] == F.col("_prompt_id"))
-                .filter(F.col("_label").isNotNull()))
-    cost, lat = clean_double("data_cost"), F.col("data_latency_ms")
-    state = labelled.groupBy(F.col("_label").alias("category"), F.col("data_model").alias("model")).agg(
-        F.sum(cost).alias("_cost_sum"), F.count(cost).alias("_cost_n"),
-        F.sum("data_quality_score").alias("_q_sum"), F.count("data_quality_score").alias("_q_n"),
-        F.sum(lat).alias("_lat_sum"), F.count(lat).alias("_lat_n"))
-
-    def shape(batch: DataFrame) -> DataFrame:
-        return advisor.swap_opportunities(advisor.finish_stats(batch, ["category", "model"]))
-
-    writer = state.writeStream.outputMode("complete").foreachBatch(_replace_each_batch(insights_table, shape))
-    return _start(writer, options, "swap_opportunities")
+    keys = ["category", "model"]
+    write = _carry_totals(f"{options.checkpoint}/swap_opportunities_totals", insights_table,
+                          lambda batch: advisor.category_model_partials(batch, catalog), _sums(*keys),
+                          lambda totals: advisor.swap_opportunities(advisor.finish_stats(totals, keys)))
+    return _start(stream.writeStream.foreachBatch(write), options, "swap_opportunities_sums")
 
 
 # Upserts and row routing ------------------------------------------------------------
