@@ -84,25 +84,27 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """``id``, ``line_no`` and ``keep`` of every line that repeats an earlier one.
 
     ``keep`` names the id and number of the line that stays for it, the first of its component by id and number. Lines end at a line
-    feed; empty lines are never repeats. Lines count as equal when their 64-bit hashes are. Rows that
+    feed; empty lines are never repeats. Lines count as equal when both their 64-bit hashes are. Rows that
     share an id count as one document; a null id orders first.
     """
     lines = docs.select(F.col(id_column).alias("doc"), F.posexplode(F.split(F.col(text_column), "\n", -1)).alias("line_no", "line")).where("line <> ''")
-    lines = lines.withColumn("id", F.xxhash64("line"))
+    # Two seeds make a hash of 128 bits.
+    lines = lines.withColumns({"h1": F.xxhash64("line"), "h2": F.xxhash64(F.lit(1), "line")})
     keys = F.arrow_udf(_keys, "array<long>")
-    signed = lines.select("doc", "line_no", "id", F.octet_length("line").cast("bigint").alias("bytes"), keys("line").alias("keys"))
-    distinct = written(signed.groupBy("id").agg(F.min(F.struct("doc", "line_no")).alias("at"), F.count("*").alias("n"),
-                                              F.first("bytes").alias("bytes"), F.first("keys").alias("keys")))
+    signed = lines.select("doc", "line_no", "h1", "h2", F.octet_length("line").cast("bigint").alias("bytes"), keys("line").alias("keys"))
+    distinct = signed.groupBy("h1", "h2").agg(F.min(F.struct("doc", "line_no")).alias("at"), F.count("*").alias("n"),
+                                              F.first("bytes").alias("bytes"), F.first("keys").alias("keys"))
+    distinct = written(distinct.withColumn("id", F.monotonically_increasing_id()))
     buckets = distinct.select("id", "bytes", F.explode("keys").alias("key"))
     # Most keys occur once; they leave before anything but the key itself is shuffled and grouped.
     common = buckets.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     shared = shared_buckets(written(buckets.join(common, "key", "left_semi")))
     wanted = distinct.join(shared, "id", "left_semi").select("id", "at.*")
-    texts = lines.drop("id").join(wanted, lines.doc.eqNullSafe(wanted.doc) & (lines.line_no == wanted.line_no)).select("id", F.col("line").alias("text"))
+    texts = lines.join(wanted, lines.doc.eqNullSafe(wanted.doc) & (lines.line_no == wanted.line_no)).select("id", F.col("line").alias("text"))
     found = saved(similar_texts(texts, shared, run_sets, THRESHOLD))
-    classes = distinct.join(found, "id", "left").where("n > 1 or root is not null").select("id", "at", F.coalesce("root", "id").alias("root"))
+    classes = distinct.join(found, "id", "left").where("n > 1 or root is not null").select("h1", "h2", "at", F.coalesce("root", "id").alias("root"))
     keep = classes.groupBy("root").agg(F.min("at").alias("keep"))
-    repeats = lines.select("doc", "line_no", "id").join(classes.join(keep, "root").select("id", "keep"), "id")
+    repeats = lines.select("doc", "line_no", "h1", "h2").join(classes.join(keep, "root").select("h1", "h2", "keep"), ["h1", "h2"])
     other = ~(F.col("doc").eqNullSafe(F.col("keep.doc")) & (F.col("line_no") == F.col("keep.line_no")))
     return repeats.where(other).select(F.col("doc").alias("id"), "line_no", "keep")
 

@@ -132,7 +132,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     ones share a class. Rows without an id come back with their own nulls and no links.
     """
     text, runs = F.coalesce(F.col(text_column), F.lit("")), runs_needed()
-    rows = docs.select(F.col(id_column).cast("bigint").alias("id"), F.xxhash64(text).alias("h1"), F.xxhash64(text, F.lit(1)).alias("h2"),
+    # The second hash starts from another seed. With the text first, it would follow from the first one.
+    rows = docs.select(F.col(id_column).cast("bigint").alias("id"), F.xxhash64(text).alias("h1"), F.xxhash64(F.lit(1), text).alias("h2"),
                        F.octet_length(text).cast("bigint").alias("bytes"), _first_nodes(runs)(text).alias("nodes"))
     rows = saved(rows)
     copies = rows.groupBy("h1", "h2").agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
