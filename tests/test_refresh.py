@@ -102,3 +102,24 @@ def test_refresh_moves_corrected_requests_and_can_be_repeated(spark):
 
 def test_refresh_of_an_empty_log(spark):
     assert refresh.refresh_daily_usage(gateway_rows(spark, []), *[f"{ns()}.{name}" for name in ("requests", "report")]).count() == 0
+
+
+def test_refresh_reads_stored_requests_by_their_buckets(spark):
+    tables = [f"{ns()}.{name}" for name in ("requests", "report")]
+    rows = [dict(request_id=i, timestamp="2026-03-01T10:00:00Z", model="m", cost=1.0, ingested_at=T0) for i in range(100)]
+    for _ in range(3):
+        refresh.refresh_daily_usage(gateway_rows(spark, rows), *tables, buckets=4)
+        assert len(spark.table(tables[0]).inputFiles()) == 4  # each bucket is rewritten by one task, so files do not pile up
+    details = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {tables[0]}").collect()}
+    assert details["Num Buckets"] == "4" and details["Bucket Columns"] == "[`request_id`]"
+
+
+def test_refresh_mends_requests_left_on_two_dates(spark):
+    tables = [f"{ns()}.{name}" for name in ("requests", "report")]
+    batch = gateway_rows(spark, [dict(request_id=i, timestamp="2026-03-02T10:00:00Z", model="m", cost=1.0, ingested_at=T0) for i in range(3)])
+    refresh.refresh_daily_usage(batch, *tables, buckets=4)
+    # As if a refresh had ended after writing the new date, but before taking the old version from the old one.
+    stale = spark.table(tables[0]).filter("request_id = 1").withColumn("day", F.lit("2026-03-01")).withColumn("ingested_at", F.expr("ingested_at - INTERVAL 1 DAY"))
+    stale.checkpoint().write.insertInto(tables[0])
+    report = refresh.refresh_daily_usage(batch, *tables, buckets=4)
+    assert [(r.request_date.day, r.request_count) for r in report.collect()] == [(2, 3)] and spark.table(tables[0]).count() == 3

@@ -40,6 +40,23 @@ def merge_latest(target: DataFrame, batch: DataFrame, key: str = KEY, version: s
     return latest_per_request(both, key, version, [F.col("_from_batch").desc()]).drop("_from_batch")
 
 
+def merge_in_place(target: DataFrame, batch: DataFrame, key: str = KEY, version: str = VERSION) -> DataFrame:
+    """:func:`merge_latest` for a stored table bucketed by ``key``; ``batch`` holds one row per key.
+
+    A full join is never broadcast, so it always reads the table by its buckets: only the batch is shuffled,
+    and each task ends up with the rows of one bucket.
+    """
+    # A rewrite that broke off may have left an earlier version beside the current one.
+    current = latest_per_request(target.filter(F.col(key).isNotNull()), key, version)
+    stored = current.select(key, F.struct("*").alias("_old"))
+    new = batch.filter(F.col(key).isNotNull()).select(key, F.struct(*target.columns).alias("_new"))
+    old_version, new_version = F.col(f"_old.{version}"), F.col(f"_new.{version}")
+    newer = F.col("_new").isNotNull() & F.coalesce(new_version >= old_version, old_version.isNull())
+    merged = stored.join(new, key, "full").select(F.when(newer, F.col("_new")).otherwise(F.col("_old")).alias("_row")).select("_row.*")
+    # A join matches no nulls.
+    return merged.unionByName(merge_latest(target.filter(F.col(key).isNull()), batch.filter(F.col(key).isNull()), key, version))
+
+
 def duplicate_report(df: DataFrame, key: str = KEY, version: str = VERSION) -> DataFrame:
     """Row count, distinct rows, distinct ids, ids on several rows and ids with several versions.
 

@@ -11,9 +11,10 @@ from tokenledger.functions import text as tx
 from tokenledger.functions.timestamps import parse_request_time, utc_date
 from tokenledger.functions.values import clean_double, sum_or_zero
 from tokenledger.operators import pricing, prompts
-from tokenledger.operators.dedupe import latest_per_request
+from tokenledger.operators.dedupe import latest_per_request, merge_in_place
 from tokenledger.session import run_namespace
-from tokenledger.sources.tables import ensure_namespace, read_gateway_log, read_model_prices, read_prompt_catalog, replace_table
+from tokenledger.sources.tables import (create_bucketed_table, ensure_namespace, overwrite_partitions, read_gateway_log,
+                                        read_model_prices, read_prompt_catalog, replace_table)
 
 
 # Bills ---------------------------------------------------------------------------
@@ -57,24 +58,15 @@ def prompt_pool_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
 UNDATED = "undated"
 
 
-def _replace_partitions(rows: DataFrame, table: str, partition: str, values: list[str], fmt: str) -> None:
-    """Put ``rows`` in place of the partitions ``values`` of a table; a partition without rows becomes empty."""
-    spark = rows.sparkSession
-    if not spark.catalog.tableExists(table):
-        ensure_namespace(spark, table)
-        rows.hint("rebalance", partition).write.format(fmt).partitionBy(partition).saveAsTable(table)
-        return
-    filled = {str(r[0]) for r in rows.select(partition).distinct().collect()}
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        rows.select(spark.table(table).columns).hint("rebalance", partition).write.mode("overwrite").insertInto(table)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+#: Buckets of the stored requests by request id.
+USAGE_BUCKETS = 16
+
+
+def _clear_partitions(spark: SparkSession, table: str, partition: str, values: set[str]) -> None:
+    """Empty the partitions ``values`` of a table."""
     nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in spark.table(table).schema if f.name != partition)
-    for value in values:
-        if value not in filled:  # a dynamic overwrite leaves partitions alone that get no rows
-            spark.sql(f"INSERT OVERWRITE {table} PARTITION ({partition} = '{value}') SELECT {nothing} WHERE false")
+    for value in sorted(values):
+        spark.sql(f"INSERT OVERWRITE {table} PARTITION ({partition} = '{value}') SELECT {nothing} WHERE false")
 
 
 def _usage_rows(raw: DataFrame) -> DataFrame:
@@ -87,36 +79,53 @@ def _usage_rows(raw: DataFrame) -> DataFrame:
         F.coalesce(date.cast("string"), F.lit(UNDATED)).alias("day"))
 
 
-def daily_usage(requests: DataFrame) -> DataFrame:
-    """Requests, cost and tokens per UTC date of request time and model, of stored requests that have both."""
-    dated = requests.filter((F.col("day") != UNDATED) & F.col("model").isNotNull())
-    return dated.groupBy(F.col("day").cast("date").alias("request_date"), "model").agg(
+def _usage_totals(requests: DataFrame) -> DataFrame:
+    """Requests, cost and tokens per stored day and model, also of requests that lack either."""
+    return requests.groupBy("day", "model").agg(
         F.count(F.lit(1)).alias("request_count"), sum_or_zero("cost").alias("total_cost"),
         F.coalesce(F.sum("tokens"), F.lit(0)).cast("long").alias("total_tokens"))
 
 
-def refresh_daily_usage(batch: DataFrame, requests_table: str, report_table: str, fmt: str = "parquet") -> DataFrame:
+def _report(totals: DataFrame) -> DataFrame:
+    return totals.filter((F.col("day") != UNDATED) & F.col("model").isNotNull()).select(
+        F.col("day").cast("date").alias("request_date"), "model", "request_count", "total_cost", "total_tokens")
+
+
+def daily_usage(requests: DataFrame) -> DataFrame:
+    """Requests, cost and tokens per UTC date of request time and model, of stored requests that have both."""
+    return _report(_usage_totals(requests))
+
+
+def refresh_daily_usage(batch: DataFrame, requests_table: str, report_table: str, fmt: str = "parquet",
+                        buckets: int = USAGE_BUCKETS) -> DataFrame:
     """Take newly arrived log rows into the stored requests and redo the report of the dates that they change; returns the report.
 
     Both tables are partitioned by date, and only changed dates are read whole and rewritten; of the others, only request
-    ids and versions are read, to find what the batch corrects. Of two versions the later arrival stays.
+    ids and versions are read, to find what the batch corrects. Of two versions the later arrival stays. The stored requests
+    are bucketed by id, so that only the batch is shuffled, however long the history; a new table gets ``buckets`` buckets.
     The report is written first, so a refresh that broke off is mended by running its batch again.
     """
     spark, new = batch.sparkSession, _usage_rows(batch).checkpoint()
-    if spark.catalog.tableExists(requests_table):
-        stored = spark.table(requests_table)
-        earlier = new.select("request_id", F.col("ingested_at").alias("arrived")).join(
-            stored.select("request_id", "ingested_at", F.col("day").alias("old_day")), "request_id").checkpoint()
-        outdated = earlier.filter("ingested_at > arrived").select("request_id").distinct()
-        new = new.join(outdated, "request_id", "left_anti").checkpoint()
-        # One value per calendar date, however many requests there are.
-        days = [r[0] for r in new.select("day").union(earlier.join(outdated, "request_id", "left_anti").select("old_day")).distinct().collect()]
-        kept = stored.filter(F.col("day").isin(days)).join(new.select("request_id"), "request_id", "left_anti")
-        new = kept.unionByName(new).checkpoint()
-    else:
-        days = [r[0] for r in new.select("day").distinct().collect()]
-    _replace_partitions(daily_usage(new).checkpoint(), report_table, "request_date", [d for d in days if d != UNDATED], fmt)
-    _replace_partitions(new, requests_table, "day", days, fmt)
+    if not spark.catalog.tableExists(requests_table):
+        create_bucketed_table(new.limit(0), requests_table, "day", "request_id", buckets, fmt)
+    if not spark.catalog.tableExists(report_table):
+        ensure_namespace(spark, report_table)
+        daily_usage(new.limit(0)).write.format(fmt).partitionBy("request_date").saveAsTable(report_table)
+    stored = spark.table(requests_table)
+    earlier = new.select("request_id", F.col("ingested_at").alias("arrived")).join(
+        stored.select("request_id", "ingested_at", F.col("day").alias("old_day")), "request_id").checkpoint()
+    outdated = earlier.filter("ingested_at > arrived").select("request_id").distinct()
+    new = new.join(outdated, "request_id", "left_anti").checkpoint()
+    # One value per calendar date, however many requests there are.
+    days = {r[0] for r in new.select("day").union(earlier.join(outdated, "request_id", "left_anti").select("old_day")).distinct().collect()}
+    current = merge_in_place(stored.filter(F.col("day").isin(*days)), new, "request_id", "ingested_at")
+    totals = _usage_totals(current).checkpoint()
+    report = _report(totals)
+    overwrite_partitions(report.hint("rebalance", "request_date"), report_table)
+    # Overwriting leaves partitions alone that get no rows.
+    _clear_partitions(spark, report_table, "request_date", days - {UNDATED} - {str(r[0]) for r in report.select("request_date").distinct().collect()})
+    overwrite_partitions(current, requests_table)
+    _clear_partitions(spark, requests_table, "day", days - {r[0] for r in totals.select("day").distinct().collect()})
     return spark.table(report_table).select("request_date", "model", "request_count", "total_cost", "total_tokens")
 
 

@@ -126,6 +126,33 @@ def replace_table(df: DataFrame, table_name: str, fmt: str = "parquet") -> DataF
     return spark.table(table_name)
 
 
+def create_bucketed_table(rows: DataFrame, table_name: str, partition: str, key: str, buckets: int, fmt: str = "parquet") -> None:
+    """Replace a table with ``rows``, partitioned by ``partition`` and bucketed by ``key``, so that joins on ``key`` need not shuffle it.
+
+    Rows that come in ``buckets`` partitions by ``key`` give one file per partition value and bucket.
+    """
+    ensure_namespace(rows.sparkSession, table_name)
+    writer = rows.write.format(fmt).mode("overwrite").partitionBy(partition)
+    if fmt != "delta":  # which has no buckets
+        writer = writer.bucketBy(buckets, key)
+    writer.saveAsTable(table_name)
+
+
+def overwrite_partitions(rows: DataFrame, table_name: str) -> None:
+    """Put ``rows`` in place of the partitions that they belong to; they may be read from the same table.
+
+    Spark writes them beside the table first and moves them there at the end.
+    """
+    spark = rows.sparkSession
+    # insertInto takes the overwrite mode from the session; it is set for this write only.
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        rows.select(*spark.table(table_name).columns).write.mode("overwrite").insertInto(table_name)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+
+
 def verify_saved_table(spark: SparkSession, table_name: str) -> DataFrame:
     """One row per column of a saved table: position, name, Spark type and the table's row count."""
     table = spark.table(table_name)
