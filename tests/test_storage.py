@@ -1,15 +1,16 @@
 """Saving, reading back, verifying and upserting tables."""
 
+import datetime as dt
 import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
-from frames import gateway_rows
+from frames import T0, gateway_rows
 from support import assert_same_rows, spark_result
 from tokenledger import schemas
 from tokenledger.operators import advisor, ingest
-from tokenledger.operators.dedupe import latest_per_request
+from tokenledger.operators.dedupe import latest_per_request, merge_in_place, request_bucket
 from tokenledger.plans import storage
 from tokenledger.plans.nightly import run_nightly_usage_job
 from tokenledger.sources import landing
@@ -83,6 +84,32 @@ def test_upsert_batch_wins_ties_and_older_batch_rows_lose(spark):
     assert got == {1: "error", 2: "success", 3: "timeout"}
 
 
+def test_upsert_shuffles_only_the_batch(spark, capsys):
+    rows = [dict(request_id=i, status="success") for i in range(200)]
+    table = f"{ns()}.requests"
+    storage.create_request_table(gateway_rows(spark, rows), table, buckets=4)
+    batch = gateway_rows(spark, [dict(request_id=i, status="error", ingested_at=T0 + dt.timedelta(days=1)) for i in (None, 5, 500)])
+    merge_in_place(spark.table(table), batch.withColumn("_bucket", request_bucket(buckets=4))).explain()
+    plan = capsys.readouterr().out
+    stored = plan[plan.index("SortMergeJoin"):plan.index("FileScan")]
+    assert "Exchange" not in stored and "Bucketed: true" in plan
+    for _ in range(2):
+        got = storage.upsert_requests(batch, table)
+        assert got.count() == 202
+        assert {r.data_request_id for r in got.filter("data_status = 'error'").collect()} == {None, 5, 500}
+    # One file a bucket, and one for the row without an id.
+    assert len(spark.table(table).inputFiles()) <= 5
+
+
+def test_upsert_lays_out_a_plain_table_anew(spark):
+    table = f"{ns()}.requests"
+    replace_table(gateway_rows(spark, [dict(request_id=i, status="success") for i in range(20)]), table)
+    for _ in range(2):
+        got = storage.upsert_requests(gateway_rows(spark, [dict(request_id=5, status="error", ingested_at=T0 + dt.timedelta(days=1))]), table, buckets=4)
+        assert got.count() == 20 and [r.data_request_id for r in got.filter("data_status = 'error'").collect()] == [5]
+    assert "_bucket" in spark.table(table).columns
+
+
 def test_nightly_job_writes_everything(spark, sf001):
     raw, cat = read_gateway_log(spark, sf001), read_prompt_catalog(spark, sf001)
     namespace = ns()

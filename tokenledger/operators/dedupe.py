@@ -11,13 +11,15 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 KEY, VERSION = "data_request_id", "ingested_at"
 # Request tables are partitioned by a hash bucket of the request id, so an
-# upsert reads and rewrites only the buckets its batch touches.
+# upsert reads and rewrites only the buckets its batch touches. The hash is
+# the one by which Spark deals rows out and buckets tables, so that a task
+# holds whole buckets.
 BUCKET = "_bucket"
 DEFAULT_BUCKETS = 64
 
 
 def request_bucket(key: str = KEY, buckets: int = DEFAULT_BUCKETS):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(int(buckets))).cast("int")
+    return F.pmod(F.hash(F.col(key)), F.lit(int(buckets))).cast("int")
 
 
 def latest_per_request(df: DataFrame, key: str = KEY, version: str = VERSION,

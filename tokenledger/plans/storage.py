@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tokenledger import schemas
 from tokenledger.operators import activity, advisor, ingest, spend
-from tokenledger.operators.dedupe import BUCKET, DEFAULT_BUCKETS, latest_per_request, merge_latest, request_bucket
+from tokenledger.operators.dedupe import (BUCKET, DEFAULT_BUCKETS, KEY, latest_per_request, merge_in_place, merge_latest,
+                                          request_bucket)
 from tokenledger.session import run_folder, run_namespace
 from tokenledger.sources import landing
-from tokenledger.sources.tables import (conform_to, ensure_namespace, read_gateway_log, read_landing_lines,
-                                        read_prompt_catalog, register_external_table, replace_table,
+from tokenledger.sources.tables import (conform_to, create_bucketed_table, ensure_namespace, overwrite_partitions,
+                                        read_gateway_log, read_landing_lines, read_prompt_catalog, register_external_table, replace_table,
                                         scan_catalog_table as scan_named, scan_log_path as scan_path, table_path,
                                         verify_saved_table)
 
@@ -56,23 +57,21 @@ def append_landing_lines(lines: DataFrame, log_table: str, quarantine_table: str
     return IngestTables(spark.table(log_table), spark.table(quarantine_table))
 
 
-#: Table property with the number of buckets that a request table was made with.
-BUCKETS_PROPERTY = "request.buckets"
+#: Table property with the number of buckets that a request table was made with; tables with other buckets lack it.
+BUCKETS_PROPERTY = "request.id_buckets"
 
 
 def create_request_table(rows: DataFrame, table_name: str, buckets: int = DEFAULT_BUCKETS,
                          fmt: str = "parquet") -> DataFrame:
     """Replace ``table_name`` with one current row per request, partitioned by request bucket.
 
-    Size ``buckets`` so that one bucket of the table is a comfortable file (about 1 GB);
-    an upsert rewrites whole buckets.
+    Size ``buckets`` so that one bucket of the table is a comfortable file (up to about 1 GB);
+    a task reads, merges and rewrites a whole bucket.
     """
-    latest = latest_per_request(rows).withColumn(BUCKET, request_bucket(buckets=buckets))
+    # Rows are dealt to their buckets first: that one shuffle serves the choice of versions and the files.
+    latest = latest_per_request(rows.repartition(buckets, KEY)).withColumn(BUCKET, request_bucket(buckets=buckets))
+    create_bucketed_table(latest, table_name, BUCKET, KEY, buckets, fmt)
     spark = rows.sparkSession
-    ensure_namespace(spark, table_name)
-    # Rebalancing gathers a bucket's rows, yet lets adaptive execution split a large bucket over several tasks.
-    (latest.hint("rebalance", BUCKET).write.format(fmt).mode("overwrite").partitionBy(BUCKET)
-     .saveAsTable(table_name))
     spark.sql(f"ALTER TABLE {table_name} SET TBLPROPERTIES ('{BUCKETS_PROPERTY}' = '{buckets}')")
     return current_requests(spark, table_name)
 
@@ -88,32 +87,26 @@ def upsert_requests(batch: DataFrame, table_name: str, buckets: int = DEFAULT_BU
 
     Only the buckets holding the batch's ids are read, merged and rewritten
     (dynamic partition overwrite), so an upsert costs the touched buckets, not
-    the whole table. The merged rows are checkpointed to the shared folder
-    first, which cuts their lineage from the files being replaced. Rerunning
-    the same batch leaves the table unchanged. A missing table is created with
-    ``buckets`` buckets; an existing one keeps the number it was made with.
+    the whole table, and only the batch is shuffled. Rerunning the same batch
+    leaves the table unchanged. A missing table is created with ``buckets``
+    buckets; an existing one keeps the number it was made with. A table that
+    is not laid out by :func:`create_request_table` is laid out anew, once.
     """
     spark = batch.sparkSession
     if not spark.catalog.tableExists(table_name):
         return create_request_table(batch, table_name, buckets, fmt)
     stored = spark.sql(f"SHOW TBLPROPERTIES {table_name}").where(F.col("key") == BUCKETS_PROPERTY).first()
-    buckets = int(stored.value) if stored else buckets
     target = spark.table(table_name)
     data_cols = [c for c in target.columns if c != BUCKET]
+    if not stored:
+        # The checkpoint cuts the rows' lineage from the files being replaced.
+        return create_request_table(merge_latest(target.select(*data_cols), batch).checkpoint(), table_name, buckets, fmt)
     latest = (latest_per_request(batch.select(*data_cols))
-              .withColumn(BUCKET, request_bucket(buckets=buckets)).checkpoint())
+              .withColumn(BUCKET, request_bucket(buckets=int(stored.value))).checkpoint())
     # At most ``buckets`` values, so the list is bounded whatever the data size.
     touched = [r[0] for r in latest.select(BUCKET).distinct().collect()]
     if touched:
-        affected = target.filter(F.col(BUCKET).isin(touched))
-        merged = merge_latest(affected, latest.select(*target.columns)).checkpoint()
-        # insertInto takes the overwrite mode from the session; it is set for this write only.
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            merged.select(*target.columns).hint("rebalance", BUCKET).write.mode("overwrite").insertInto(table_name)
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        overwrite_partitions(merge_in_place(target.filter(F.col(BUCKET).isin(touched)), latest), table_name)
     return current_requests(spark, table_name)
 
 
